@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when trimming cells: the ASCII spaces and
-# controls, the information separators, NEL, NBSP, the Unicode space
-# separators, the line and paragraph separators and the ideographic space.
-WHITESPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Characters treated as white space when trimming cells: tab to carriage
+# return, the information separators, space, NEL, NBSP, the Ogham space, the
+# Unicode spaces U+2000 to U+200A, the line and paragraph separators, the
+# narrow no-break space, the medium mathematical space and the ideographic space.
+WHITESPACE_CHARS = "".join(
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x20)]
+    + [" ", "\u0085", "\u00a0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
 
 # Thousands separators removed from space-grouped integers: space and NBSP.
 GROUPING_SPACES = " \u00a0"
@@ -27,15 +31,14 @@ AMOUNT_TYPE = "decimal(20,2)"
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Trim Unicode white space at both ends; NULL stays NULL."""
+    """Trim Unicode white space at both ends; NULL stays NULL (no regex)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def clean(c: Column | str) -> Column:
     """Trimmed text, NULL when empty."""
-    t = trim_ws(c)
-    return F.when(t != "", t)
+    return F.nullif(trim_ws(c), F.lit(""))
 
 
 def clean_or_empty(c: Column | str) -> Column:

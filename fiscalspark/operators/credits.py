@@ -53,11 +53,18 @@ def _by_layout(layout: Column, labelled, coded, other) -> tuple[Column, Column]:
     return value, bad
 
 
+# Raw cells that are converted to numbers.
+CONVERTED_CELLS = ("programme", "categorie", "titre", "ministere", "ae", "cp",
+                   "ae_fdc_adp", "cp_fdc_adp", "annee_cell")
+
+
 def _conversions(layout: Column) -> dict[str, tuple[str, Column, Column]]:
-    """target column -> (source column, typed value, bad flag)."""
-    text = {c: clean(c) for c in ("programme", "categorie", "titre", "ministere",
-                                  "ae", "cp", "ae_fdc_adp", "cp_fdc_adp",
-                                  "annee_cell")}
+    """target column -> (source column, typed value, bad flag).
+
+    Conversions read the cleaned cells ``t_<cell>`` computed one projection
+    earlier, so each cell is trimmed once however often the rules look at it.
+    """
+    text = {c: F.col(f"t_{c}") for c in CONVERTED_CELLS}
     out = {}
     prog_int, prog_trunc = to_integer(text["programme"]), to_truncated_int(text["programme"])
     out["programme_code"] = ("programme", *_by_layout(layout, prog_trunc, prog_int, prog_int))
@@ -85,20 +92,10 @@ def typed_lines(credit_rows: DataFrame,
     Lines are not de-duplicated here; copies are identical, so every
     aggregate that only tests existence is unaffected by them.
     Adds ``bad_cells`` (array of (column, value) structs), ``blank`` and
-    ``domain_bad``.
+    ``domain_bad``.  Three narrow projections: clean the text cells, convert
+    them, then gather the problems.
     """
-    layout = F.col("layout")
-    conv = _conversions(layout)
-    typed = [value.alias(target) for target, (_, value, _) in conv.items()]
-    bad_cells = F.filter(
-        F.array(*[
-            F.struct(F.lit(src).alias("column"), F.col(src).alias("value"),
-                     bad.alias("bad"))
-            for _, (src, _, bad) in conv.items()
-        ]),
-        lambda x: x["bad"],
-    )
-    df = credit_rows.select(
+    text_cells = credit_rows.select(
         "source_file", "row_no", "received_at", "version", "layout",
         F.col("annee").alias("file_annee"), F.col("exercice").alias("file_exercice"),
         clean("type_budget").alias("type_budget"),
@@ -109,7 +106,28 @@ def typed_lines(credit_rows: DataFrame,
         clean("sous_action").alias("sous_action_code"),
         clean("ministere_nom").alias("ministere_nom"),
         *[clean(c).alias(c) for c in LABEL_COLUMNS],
-        *typed,
+        *[F.col(c).alias(f"raw_{c}") for c in CONVERTED_CELLS],
+        *[clean(c).alias(f"t_{c}") for c in CONVERTED_CELLS],
+    )
+    conv = _conversions(F.col("layout"))
+    kept_cols = [c for c in text_cells.columns
+                 if not c.startswith("t_") and not c.startswith("raw_")]
+    raw_cols = [f"raw_{c}" for c in CONVERTED_CELLS]
+    converted = text_cells.select(
+        *kept_cols, *raw_cols,
+        *[value.alias(target) for target, (_, value, _) in conv.items()],
+        *[bad.alias(f"bad_{target}") for target, (_, _, bad) in conv.items()],
+    )
+    bad_cells = F.filter(
+        F.array(*[
+            F.struct(F.lit(src).alias("column"), F.col(f"raw_{src}").alias("value"),
+                     F.col(f"bad_{target}").alias("bad"))
+            for target, (src, _, _) in conv.items()
+        ]),
+        lambda x: x["bad"],
+    )
+    df = converted.select(
+        *kept_cols, *conv.keys(),
         F.transform(bad_cells, lambda x: F.struct(x["column"].alias("column"),
                                                   x["value"].alias("value"))
                     ).alias("bad_cells"),
@@ -174,20 +192,28 @@ def current_versions(slices: DataFrame) -> DataFrame:
         F.max("version").alias("version"))
 
 
-def kept_lines(lines: DataFrame) -> DataFrame:
-    """Lines credit_load keeps, de-duplicated, with all typed and label columns."""
+def kept_lines(lines: DataFrame, with_labels: bool = True) -> DataFrame:
+    """Lines credit_load keeps: typed, de-duplicated, optionally with labels.
+
+    File verdicts and current versions are tiny aggregates over a
+    column-pruned scan; they are broadcast into two joins.  Copies of a line
+    are identical, so a final ``distinct`` over the projected columns removes
+    them with a hash aggregate (no sort): the only wide shuffle over lines.
+    """
     slices = file_slices(lines)
     current = current_versions(slices)
     failed = file_verdicts(slices).filter("failed").select("source_file")
+    columns = FACT_COLUMNS + (LABEL_COLUMNS if with_labels else ())
     return (lines.filter(~F.col("blank"))
             .join(failed, "source_file", "left_anti")
             .join(current, ["annee", "exercice", "version"], "left_semi")
-            .dropDuplicates(["source_file", "row_no"]))
+            .select(*columns)
+            .distinct())
 
 
 def credit_facts(credit_rows: DataFrame) -> DataFrame:
     """Typed budget facts: the lines kept by the load rules."""
-    return kept_lines(typed_lines(credit_rows)).select(*FACT_COLUMNS)
+    return kept_lines(typed_lines(credit_rows), with_labels=False)
 
 
 def file_identity(credit_rows: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class BudgetModel:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self.kept.select(*credits.FACT_COLUMNS)
+        return credits.kept_lines(self.lines, with_labels=False)
 
     # Hierarchy -------------------------------------------------------------
     @cached_property

@@ -22,6 +22,19 @@ RAW_TABLES = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A large delivery arrives as many files and splits into many partitions,
+    so this is a no-op there; a few big files with few row groups would
+    otherwise leave most cores idle for the whole typing stage.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class RawTables:
     """The raw tables of one data folder, read on first use."""
 
@@ -34,7 +47,7 @@ class RawTables:
 
     @cached_property
     def credit_rows(self) -> DataFrame:
-        return self.read("credit_rows")
+        return spread(self.read("credit_rows"))
 
     @cached_property
     def nomenclature_rows(self) -> DataFrame:
