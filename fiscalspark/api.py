@@ -19,6 +19,7 @@ from fiscalspark.operators import (
     vintages,
 )
 from fiscalspark.plans.budget import BudgetModel
+from fiscalspark.plans.rebuild import full_rebuild as rebuild_all
 from fiscalspark.session import use_checkpoint_folder
 from fiscalspark.streaming import arrivals as arrivals_stream
 from fiscalspark.streaming import facts_stream as facts_stream_job
@@ -511,3 +512,11 @@ def vintage_mission_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vintage_programme_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.vintage_programme_totals(_model(spark, data_dir).vintage_records)
+
+
+# Whole pipeline ----------------------------------------------------------------
+
+def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild every table into ``out_dir`` (default: a fresh folder under the
+    session's checkpoint folder); returns the row count of each table written."""
+    return rebuild_all(spark, data_dir, out_dir or _run_folder(spark, "rebuild"))

@@ -151,9 +151,10 @@ def typed_lines(credit_rows: DataFrame,
 
 def load_findings(lines: DataFrame) -> DataFrame:
     """One row per distinct failing (source_file, row_no, column)."""
+    # Exploding an empty array yields no row, so no filter is needed (and none
+    # is pushed into the scan as a copy of every conversion rule).
     conversion = (
-        lines.filter(F.size("bad_cells") > 0)
-        .select("source_file", "row_no", F.explode("bad_cells").alias("cell"))
+        lines.select("source_file", "row_no", F.explode("bad_cells").alias("cell"))
         .select("source_file", "row_no", F.col("cell.column").alias("column"),
                 F.col("cell.value").alias("value"),
                 F.lit("conversion").alias("reason"))
