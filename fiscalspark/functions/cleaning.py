@@ -92,3 +92,38 @@ def is_integer_text(text: Column) -> Column:
 
 def is_number_text(text: Column) -> Column:
     return text.rlike(DECIMAL_PATTERN) & ~text.rlike(NAN_PATTERN)
+
+
+# SQL twins of the cleaning rules, used by the reference SQL of the queries
+# (DuckDB dialect), so both engines trim and convert with the same rules.
+
+def sql_clean(col: str) -> str:
+    """Trimmed text, NULL when empty."""
+    return f"NULLIF(trim({col}, '{WHITESPACE_CHARS}'), '')"
+
+
+def sql_clean_or_empty(col: str) -> str:
+    return f"coalesce(trim({col}, '{WHITESPACE_CHARS}'), '')"
+
+
+def sql_integer(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END)"
+
+
+def sql_is_nan(text: str) -> str:
+    return f"regexp_full_match(lower({text}), '[+-]?nan')"
+
+
+def sql_decimal(text: str, dtype: str = "DECIMAL(20,2)") -> str:
+    pattern = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {dtype}) END)"
+
+
+def sql_truncated_int(text: str) -> str:
+    return f"TRY_CAST(trunc({sql_decimal(text, 'DECIMAL(38,9)')}) AS INTEGER)"
+
+
+def sql_spaced_integer(text: str) -> str:
+    squeezed = f"replace(replace({text}, ' ', ''), '{chr(0xA0)}', '')"
+    return (f"(CASE WHEN regexp_full_match({squeezed}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({squeezed} AS DECIMAL(20,2)) END)")

@@ -346,3 +346,144 @@ def prefer_text_deliveries(credit_rows: DataFrame) -> DataFrame:
     return files.join(has_csv, ["annee", "exercice", "version"]).select(
         "source_file", "annee", "exercice", "version",
         (F.col("is_csv") | (F.col("is_xls") & ~F.col("slice_has_csv"))).alias("chosen"))
+
+
+# Reference SQL (DuckDB dialect) over the raw table credit_rows, used to test
+# the load rules with a second engine.  CTE bodies compose into queries.
+
+def _credit_lines_ctes() -> str:
+    from fiscalspark.functions.cleaning import (
+        sql_clean, sql_decimal, sql_integer, sql_is_nan, sql_spaced_integer, sql_truncated_int,
+    )
+    cells = CONVERTED_CELLS
+    text = ",\n    ".join(f"{c} AS r_{c}, {sql_clean(c)} AS t_{c}" for c in cells)
+
+    def by_layout(labelled: str, coded: str, other: str) -> str:
+        return (f"CASE WHEN layout = 'labelled' THEN {labelled} "
+                f"WHEN layout = 'coded' THEN {coded} ELSE {other} END")
+
+    prog = by_layout(sql_truncated_int("t_programme"), sql_integer("t_programme"),
+                     sql_integer("t_programme"))
+    cat = by_layout(sql_truncated_int("t_categorie"), sql_integer("t_categorie"),
+                    sql_integer("t_categorie"))
+    values = {
+        "programme_code": prog, "categorie_code": cat, "titre_code": sql_integer("t_titre"),
+        "ministere_code": sql_truncated_int("t_ministere"),
+        "ae": by_layout(sql_decimal("t_ae"), sql_spaced_integer("t_ae"), sql_decimal("t_ae")),
+        "cp": by_layout(sql_decimal("t_cp"), sql_spaced_integer("t_cp"), sql_decimal("t_cp")),
+        "ae_fdc_adp": sql_decimal("t_ae_fdc_adp"), "cp_fdc_adp": sql_decimal("t_cp_fdc_adp"),
+        "annee_cell_value": f"CASE WHEN layout = 'workbook' THEN {sql_integer('t_annee_cell')} END",
+    }
+    source = {"programme_code": "programme", "categorie_code": "categorie", "titre_code": "titre",
+              "ministere_code": "ministere", "ae": "ae", "cp": "cp", "ae_fdc_adp": "ae_fdc_adp",
+              "cp_fdc_adp": "cp_fdc_adp", "annee_cell_value": "annee_cell"}
+    nan_ok = {"ae", "cp", "ae_fdc_adp", "cp_fdc_adp", "ministere_code"}
+    labelled_nan = {"programme_code", "categorie_code"}
+
+    def bad(target: str) -> str:
+        t = f"t_{source[target]}"
+        exempt = f"{sql_is_nan(t)}" if target in nan_ok else "false"
+        if target in labelled_nan:
+            exempt = f"(layout = 'labelled' AND {sql_is_nan(t)})"
+        if target in ("ae", "cp"):
+            exempt = f"(layout <> 'coded' AND {sql_is_nan(t)})"
+        if target == "annee_cell_value":
+            return f"(layout = 'workbook' AND {t} IS NOT NULL AND {target} IS NULL)"
+        return f"({t} IS NOT NULL AND {target} IS NULL AND NOT {exempt})"
+
+    value_sql = ",\n    ".join(f"{v} AS {k}" for k, v in values.items())
+    bad_sql = ",\n    ".join(f"{bad(k)} AS bad_{k}" for k in values)
+    labels = ",\n    ".join(f"{sql_clean(c)} AS {c}" for c in LABEL_COLUMNS)
+    return f"""
+credit_text AS (
+  SELECT source_file, row_no, received_at, version, layout,
+    annee AS file_annee, exercice AS file_exercice,
+    {sql_clean('type_budget')} AS type_budget, type_budget AS type_budget_raw,
+    {sql_clean('loi_cell')} AS loi_cell_value, {sql_clean('mission_code')} AS mission_code,
+    {sql_clean('action')} AS action_code, {sql_clean('sous_action')} AS sous_action_code,
+    {sql_clean('ministere_nom')} AS ministere_nom,
+    {labels},
+    {text}
+  FROM credit_rows),
+credit_values AS (
+  SELECT *, {value_sql}
+  FROM credit_text),
+credit_flags AS (
+  SELECT *, {bad_sql}
+  FROM credit_values),
+credit_lines AS (
+  SELECT *,
+    CASE WHEN layout = 'workbook' AND annee_cell_value IS NOT NULL THEN annee_cell_value
+         ELSE file_annee END AS annee,
+    CASE WHEN layout = 'workbook' AND loi_cell_value IS NOT NULL THEN loi_cell_value
+         ELSE file_exercice END AS exercice,
+    (type_budget IS NULL AND coalesce(programme_code = 0, true)) AS blank
+  FROM credit_flags),
+credit_checked AS (
+  SELECT *,
+    (NOT blank AND type_budget IS NOT NULL
+     AND type_budget NOT IN ({", ".join(repr(t) for t in ALLOWED_BUDGET_TYPES)})) AS domain_bad,
+    ({" OR ".join(f"bad_{k}" for k in values)}) AS bad_any
+  FROM credit_lines),
+credit_files AS (
+  SELECT source_file, bool_or(bad_any OR domain_bad) AS failed
+  FROM credit_checked GROUP BY source_file),
+credit_current AS (
+  SELECT annee, exercice, max(version) AS version
+  FROM credit_checked JOIN credit_files USING (source_file)
+  WHERE NOT failed AND NOT blank GROUP BY annee, exercice),
+credit_kept AS (
+  SELECT DISTINCT {", ".join(FACT_COLUMNS + LABEL_COLUMNS)}
+  FROM credit_checked JOIN credit_files USING (source_file)
+  JOIN credit_current USING (annee, exercice, version)
+  WHERE NOT failed AND NOT blank),
+credit_facts AS (
+  SELECT DISTINCT {", ".join(FACT_COLUMNS)} FROM credit_kept)"""
+
+
+CREDIT_CTES = _credit_lines_ctes()
+
+# Typed budget facts kept by the load rules.
+CREDIT_LOAD_SQL = f"WITH {CREDIT_CTES}\nSELECT * FROM credit_facts"
+
+
+def _findings_sql() -> str:
+    parts = []
+    for target, src in (("programme_code", "programme"), ("categorie_code", "categorie"),
+                        ("titre_code", "titre"), ("ministere_code", "ministere"), ("ae", "ae"),
+                        ("cp", "cp"), ("ae_fdc_adp", "ae_fdc_adp"), ("cp_fdc_adp", "cp_fdc_adp"),
+                        ("annee_cell_value", "annee_cell")):
+        parts.append(f"SELECT source_file, row_no, '{src}' AS \"column\", r_{src} AS value, "
+                     f"'conversion' AS reason FROM credit_checked WHERE bad_{target}")
+    parts.append("SELECT source_file, row_no, 'type_budget', type_budget_raw, 'domain' "
+                 "FROM credit_checked WHERE domain_bad")
+    return f"WITH {CREDIT_CTES}\nSELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + ")"
+
+
+# Every unconvertible cell and out-of-domain budget type.
+CREDIT_LOAD_FINDINGS_SQL = _findings_sql()
+
+# Lines received after a higher version of their slice began arriving.
+LATE_LINES_SQL = """
+WITH starts AS (
+  SELECT annee, exercice, version, min(received_at) AS start
+  FROM credit_rows GROUP BY ALL),
+thresholds AS (
+  SELECT a.annee, a.exercice, a.version, min(b.start) AS threshold
+  FROM starts a JOIN starts b ON a.annee = b.annee AND a.exercice = b.exercice
+   AND b.version > a.version
+  GROUP BY ALL)
+SELECT DISTINCT c.source_file, c.row_no, c.annee, c.exercice, c.version, c.received_at,
+  CAST(floor((epoch_us(c.received_at) - epoch_us(t.threshold)) / 1000000) AS BIGINT) AS delay_seconds
+FROM credit_rows c JOIN thresholds t USING (annee, exercice, version)
+WHERE c.received_at > t.threshold"""
+
+# Files to load when a delivery exists both as text and as workbook.
+PREFER_TEXT_DELIVERIES_SQL = """
+WITH files AS (
+  SELECT DISTINCT source_file, annee, exercice, version,
+    lower(source_file) LIKE '%.csv' AS is_csv, lower(source_file) LIKE '%.xls' AS is_xls
+  FROM credit_rows),
+slices AS (SELECT annee, exercice, version, bool_or(is_csv) AS has_csv FROM files GROUP BY ALL)
+SELECT source_file, annee, exercice, version, (is_csv OR (is_xls AND NOT has_csv)) AS chosen
+FROM files JOIN slices USING (annee, exercice, version)"""

@@ -144,3 +144,53 @@ def facets(register_df: DataFrame) -> DataFrame:
         bits = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in s)
         facet = F.when(F.col("gid") == bits, F.lit(",".join(s))).otherwise(facet)
     return g.select(facet.alias("facet"), *cols, "documents")
+
+
+# Reference SQL (DuckDB dialect) over document_files and special_documents.
+REGISTER_CTES = f"""
+doc_parts AS (
+  SELECT root, path, CAST(annee AS INTEGER) AS annee, exercice, type_document,
+    string_split(path, '/') AS seg
+  FROM document_files),
+doc_named AS (
+  SELECT *, seg[len(seg)] AS filename, len(seg) AS depth, seg[1] AS seg_type,
+    seg[2] AS seg_level
+  FROM doc_parts),
+doc_classified AS (
+  SELECT d.root, d.path, d.annee, d.exercice, d.type_document, d.filename,
+    CASE
+      WHEN depth = 4 AND seg_level = 'MSN' AND regexp_matches(d.filename, '{MISSION_PLAN}') THEN 'plan'
+      WHEN depth = 4 AND seg_level = 'MSN' AND regexp_matches(d.filename, '{MISSION_FR}') THEN 'fr_msn'
+      WHEN depth = 4 AND seg_level = 'PGM' AND regexp_matches(d.filename, '{PROGRAMME_FR}') THEN 'fr_pgm'
+      WHEN s.filename IS NOT NULL THEN 'special'
+    END AS rule,
+    d.seg_type, s.type_budget AS s_type, s.mission_code AS s_mission,
+    s.programme_code AS s_programme
+  FROM doc_named d LEFT JOIN special_documents s ON d.filename = s.filename),
+doc_candidates AS (
+  SELECT root, path, annee, exercice, type_document,
+    CASE WHEN rule = 'special' THEN s_type ELSE seg_type END AS type_budget,
+    CASE WHEN rule = 'fr_pgm' THEN 'PGM' ELSE 'MSN' END AS niveau,
+    CASE rule WHEN 'plan' THEN regexp_extract(filename, '{MISSION_PLAN}', 3)
+              WHEN 'fr_msn' THEN regexp_extract(filename, '{MISSION_FR}', 2)
+              WHEN 'fr_pgm' THEN regexp_extract(filename, '{PROGRAMME_FR}', 2)
+              ELSE s_mission END AS mission_code,
+    CASE rule WHEN 'fr_pgm' THEN CAST(regexp_extract(filename, '{PROGRAMME_FR}', 3) AS INTEGER)
+              WHEN 'special' THEN s_programme END AS programme_code,
+    filename,
+    CASE rule WHEN 'plan' THEN replace(regexp_extract(filename, '{MISSION_PLAN}', 2), '_', ' ')
+              WHEN 'special' THEN CASE WHEN regexp_replace(filename, '[.][^.]*$', '') LIKE '%\\_%' ESCAPE '\\'
+                THEN replace(CASE WHEN len(string_split(regexp_replace(filename, '[.][^.]*$', ''), '_')) <= 4
+                       THEN string_split(regexp_replace(filename, '[.][^.]*$', ''), '_')[-1]
+                       ELSE array_to_string(string_split(regexp_replace(filename, '[.][^.]*$', ''), '_')[4:], '_')
+                     END, '_', ' ') END
+    END AS titre
+  FROM doc_classified WHERE rule IS NOT NULL),
+document_register AS (
+  SELECT {", ".join(REGISTER_COLUMNS)} FROM doc_candidates
+  QUALIFY annee IS NULL OR exercice IS NULL OR type_document IS NULL OR type_budget IS NULL
+    OR niveau IS NULL OR mission_code IS NULL OR programme_code IS NULL
+    OR ROW_NUMBER() OVER (PARTITION BY {", ".join(REGISTER_KEY)} ORDER BY path, root) = 1)"""
+
+# The document register.
+DOCUMENT_REGISTER_SQL = f"WITH {REGISTER_CTES}\nSELECT * FROM document_register"

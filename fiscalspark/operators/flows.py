@@ -237,3 +237,51 @@ def year_flow_export(mission_counts: DataFrame, programme_counts: DataFrame,
     for p in parts[1:]:
         out = out.join(p, "annee", "full")
     return out
+
+
+# Reference SQL (DuckDB dialect) over nomenclature_rows.
+def _graph_ctes() -> str:
+    from fiscalspark.operators.nomenclature import NOMENCLATURE_CTES
+    return NOMENCLATURE_CTES + """,
+year_pairs AS (
+  SELECT annee AS from_year, lead(annee) OVER (ORDER BY annee) AS to_year
+  FROM (SELECT DISTINCT annee FROM nomenclature_programmes)
+  QUALIFY to_year IS NOT NULL),
+mission_programme_counts AS (
+  SELECT m.annee, m.code, m.libelle, m.type_budget,
+    (SELECT count(DISTINCT p.code) FROM nomenclature_programmes p
+     WHERE p.annee = m.annee AND p.mission_code = m.code) AS nb_pgm
+  FROM nomenclature_missions m),
+programme_action_counts AS (
+  SELECT p.annee, p.code, p.libelle, p.mission_code, p.type_budget,
+    (SELECT count(DISTINCT a.code) FROM nomenclature_actions a
+     WHERE a.level = 'ACT' AND a.annee = p.annee AND a.programme_code = p.code) AS nb_act
+  FROM nomenclature_programmes p),
+actions_with_parents AS (
+  SELECT a.annee, a.programme_code, a.code, a.libelle, p.mission_code, p.type_budget
+  FROM nomenclature_actions a JOIN nomenclature_programmes p
+    ON p.annee = a.annee AND p.code = a.programme_code
+  WHERE a.level = 'ACT')"""
+
+
+GRAPH_CTES = _graph_ctes()
+
+YEAR_PAIRS_SQL = f"WITH {GRAPH_CTES}\nSELECT * FROM year_pairs"
+MISSION_PROGRAMME_COUNTS_SQL = f"WITH {GRAPH_CTES}\nSELECT * FROM mission_programme_counts"
+PROGRAMME_ACTION_COUNTS_SQL = f"WITH {GRAPH_CTES}\nSELECT * FROM programme_action_counts"
+ACTIONS_WITH_PARENTS_SQL = f"WITH {GRAPH_CTES}\nSELECT * FROM actions_with_parents"
+MISSION_FLOWS_SQL = f"WITH {GRAPH_CTES}" + """
+SELECT y.from_year, y.to_year, a.code, b.nb_pgm AS value
+FROM year_pairs y JOIN mission_programme_counts a ON a.annee = y.from_year
+JOIN mission_programme_counts b ON b.annee = y.to_year AND b.code = a.code"""
+PROGRAMME_FLOWS_SQL = f"WITH {GRAPH_CTES}" + """
+SELECT y.from_year, y.to_year, a.code, a.mission_code AS from_parent, b.mission_code AS to_parent,
+  a.mission_code IS DISTINCT FROM b.mission_code AS moved, greatest(b.nb_act, 1) AS value
+FROM year_pairs y JOIN programme_action_counts a ON a.annee = y.from_year
+JOIN programme_action_counts b ON b.annee = y.to_year AND b.code = a.code"""
+ACTION_FLOWS_SQL = f"WITH {GRAPH_CTES}" + """
+SELECT y.from_year, y.to_year, a.programme_code, a.code, b.mission_code AS parent,
+  CAST(1 AS BIGINT) AS value
+FROM year_pairs y JOIN actions_with_parents a ON a.annee = y.from_year
+JOIN actions_with_parents b ON b.annee = y.to_year AND b.programme_code = a.programme_code
+  AND b.code = a.code"""

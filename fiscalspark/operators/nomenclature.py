@@ -107,3 +107,68 @@ def actions(nomenclature_rows: DataFrame) -> DataFrame:
 def hierarchy_years(nomenclature_rows: DataFrame) -> DataFrame:
     """Years with a programme hierarchy, newest first."""
     return programmes(nomenclature_rows).select("annee").distinct().orderBy(F.desc("annee"))
+
+
+# Reference SQL (DuckDB dialect) over the raw table nomenclature_rows.
+
+def _nomenclature_ctes() -> str:
+    from fiscalspark.functions.cleaning import sql_clean_or_empty, sql_truncated_int
+    cells = ("type_ligne", "type_budget", "code", "mission", "ministere", "libelle",
+             "libelle_abrege", "comment_fp")
+    trimmed = ", ".join(f"{sql_clean_or_empty(c)} AS {c}" for c in cells)
+    ministere = sql_truncated_int("NULLIF(ministere, '')")
+    first = "ROW_NUMBER() OVER (PARTITION BY {keys} ORDER BY source_file, row_no) = 1"
+    return f"""
+nom_lines AS (
+  SELECT source_file, row_no, annee, {trimmed} FROM nomenclature_rows),
+nomenclature_missions AS (
+  SELECT CAST(annee AS INTEGER) AS annee, code, type_budget, libelle,
+    NULLIF(libelle_abrege, '') AS libelle_abrege
+  FROM nom_lines WHERE type_ligne = 'MSN' AND code <> ''
+  QUALIFY {first.format(keys='annee, code')}),
+nomenclature_programmes AS (
+  SELECT CAST(annee AS INTEGER) AS annee, CAST(code AS INTEGER) AS code, libelle,
+    NULLIF(libelle_abrege, '') AS libelle_abrege, mission AS mission_code,
+    {ministere} AS ministere_code, type_budget, NULLIF(comment_fp, '') AS commentaire,
+    CAST(NULL AS VARCHAR) AS canonical_id
+  FROM nom_lines
+  WHERE type_ligne = 'PGM' AND regexp_full_match(code, '[+-]?[0-9]+')
+    AND TRY_CAST(code AS INTEGER) IS NOT NULL
+  QUALIFY {first.format(keys='annee, CAST(code AS INTEGER)')}),
+nomenclature_ministeres AS (
+  SELECT CAST(annee AS INTEGER) AS annee, CAST(code AS INTEGER) AS code, libelle,
+    NULLIF(libelle_abrege, '') AS libelle_abrege
+  FROM nom_lines
+  WHERE type_ligne = 'MIN' AND regexp_full_match(code, '[+-]?[0-9]+')
+    AND TRY_CAST(code AS INTEGER) IS NOT NULL
+  QUALIFY {first.format(keys='annee, CAST(code AS INTEGER)')}),
+nom_compound AS (
+  SELECT source_file, row_no, annee, type_ligne AS level, libelle,
+    CASE WHEN type_ligne = 'ACT' THEN regexp_extract(code, '^([^-]*)-(.*)$', 1)
+         ELSE regexp_extract(code, '^([^-]*)-([^-]*)-(.*)$', 1) END AS prog_text,
+    CASE WHEN type_ligne = 'SSA' THEN regexp_extract(code, '^([^-]*)-([^-]*)-(.*)$', 2) END AS action_code,
+    CASE WHEN type_ligne = 'ACT' THEN regexp_extract(code, '^([^-]*)-(.*)$', 2)
+         ELSE regexp_extract(code, '^([^-]*)-([^-]*)-(.*)$', 3) END AS code,
+    CASE WHEN type_ligne = 'ACT' THEN regexp_matches(code, '^[^-]*-')
+         ELSE regexp_matches(code, '^[^-]*-[^-]*-') END AS enough
+  FROM nom_lines WHERE type_ligne IN ('ACT', 'SSA')),
+nomenclature_actions AS (
+  SELECT CAST(annee AS INTEGER) AS annee, level, CAST(prog_text AS INTEGER) AS programme_code,
+    action_code, code, libelle
+  FROM nom_compound
+  WHERE enough AND regexp_full_match(prog_text, '[+-]?[0-9]+')
+    AND TRY_CAST(prog_text AS INTEGER) IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY annee, level, CAST(prog_text AS INTEGER), action_code, code
+                             ORDER BY source_file, row_no) = 1)"""
+
+
+NOMENCLATURE_CTES = _nomenclature_ctes()
+
+# The yearly hierarchy tables built from the tagged files.
+NOMENCLATURE_MISSIONS_SQL = f"WITH {NOMENCLATURE_CTES}\nSELECT * FROM nomenclature_missions"
+NOMENCLATURE_PROGRAMMES_SQL = f"WITH {NOMENCLATURE_CTES}\nSELECT * FROM nomenclature_programmes"
+NOMENCLATURE_MINISTERES_SQL = f"WITH {NOMENCLATURE_CTES}\nSELECT * FROM nomenclature_ministeres"
+NOMENCLATURE_ACTIONS_SQL = f"WITH {NOMENCLATURE_CTES}\nSELECT * FROM nomenclature_actions"
+# Years with a programme hierarchy.
+LIST_YEARS_SQL = (f"WITH {NOMENCLATURE_CTES}\n"
+                  "SELECT DISTINCT annee FROM nomenclature_programmes ORDER BY annee DESC")

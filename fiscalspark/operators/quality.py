@@ -112,3 +112,72 @@ def code_convention_check(missions: DataFrame, programmes: DataFrame) -> DataFra
         F.when(~F.col("type_budget").isin(*known) | F.col("type_budget").isNull(), "unknown_type")
         .when(~range_ok, "programme_range").alias("rule"))
     return m.unionByName(p).filter(F.col("rule").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+def _bases():
+    from fiscalspark.operators.credits import CREDIT_CTES
+    from fiscalspark.operators.documents import REGISTER_CTES
+    from fiscalspark.operators.nomenclature import NOMENCLATURE_CTES
+    return CREDIT_CTES, NOMENCLATURE_CTES, REGISTER_CTES
+
+
+_CREDIT, _NOM, _DOCS = _bases()
+
+ORPHAN_FACTS_SQL = f"WITH {_CREDIT}, {_NOM}" + """
+SELECT annee, programme_code, count(*) AS fact_rows FROM credit_facts f
+WHERE programme_code IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM nomenclature_programmes p WHERE p.annee = f.annee AND p.code = f.programme_code)
+GROUP BY ALL"""
+
+PROGRAMMES_WITHOUT_FACTS_SQL = f"WITH {_CREDIT}, {_NOM}" + """
+SELECT annee, code, libelle FROM nomenclature_programmes p WHERE NOT EXISTS (
+  SELECT 1 FROM credit_facts f WHERE f.annee = p.annee AND f.programme_code = p.code)"""
+
+ORPHAN_PROGRAMME_DOCUMENTS_SQL = f"WITH {_NOM}, {_DOCS}" + """
+SELECT annee, programme_code, filename, path, root FROM document_register d
+WHERE niveau = 'PGM' AND programme_code IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM nomenclature_programmes p WHERE p.annee = d.annee AND p.code = d.programme_code)"""
+
+ORPHAN_MISSION_DOCUMENTS_SQL = f"WITH {_NOM}, {_DOCS}" + """
+SELECT annee, mission_code, filename, path, root FROM document_register d
+WHERE niveau = 'MSN' AND mission_code IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM nomenclature_missions m WHERE m.annee = d.annee AND m.code = d.mission_code)"""
+
+VALIDATION_STATS_SQL = f"WITH {_CREDIT}, {_NOM}, {_DOCS}" + """
+, years AS (SELECT annee FROM credit_facts UNION SELECT CAST(annee AS INTEGER) FROM nomenclature_rows)
+SELECT y.annee,
+  (SELECT count(*) FROM credit_facts f WHERE f.annee = y.annee) AS data_rows,
+  (SELECT count(DISTINCT programme_code) FROM credit_facts f WHERE f.annee = y.annee) AS programmes_in_data,
+  (SELECT count(*) FROM nomenclature_programmes p WHERE p.annee = y.annee) AS programmes_in_nomenclature,
+  (SELECT count(*) FROM nomenclature_missions m WHERE m.annee = y.annee) AS missions,
+  (SELECT count(*) FROM nomenclature_actions a WHERE a.annee = y.annee AND a.level = 'ACT') AS actions,
+  (SELECT count(*) FROM document_register d WHERE d.annee = y.annee) AS documents,
+  (SELECT CAST(sum(ae) AS DECIMAL(38,2)) FROM credit_facts f WHERE f.annee = y.annee) AS total_ae,
+  (SELECT CAST(sum(cp) AS DECIMAL(38,2)) FROM credit_facts f WHERE f.annee = y.annee
+     AND ae IS NOT NULL) AS total_cp
+FROM years y"""
+
+CODE_CONVENTION_CHECK_SQL = f"WITH {_NOM}" + """
+SELECT 'mission' AS level, annee, code, type_budget,
+  CASE WHEN type_budget IS NULL OR type_budget NOT IN ('BG', 'BA', 'CAS', 'CCF') THEN 'unknown_type'
+       WHEN NOT ((type_budget = 'BG' AND left(code, 1) BETWEEN 'A' AND 'V')
+              OR (type_budget = 'BA' AND left(code, 1) = 'X')
+              OR (type_budget = 'CAS' AND left(code, 1) = 'Y')
+              OR (type_budget = 'CCF' AND left(code, 1) = 'Z')) THEN 'mission_letter' END AS rule
+FROM nomenclature_missions
+WHERE type_budget IS NULL OR type_budget NOT IN ('BG', 'BA', 'CAS', 'CCF')
+   OR NOT ((type_budget = 'BG' AND left(code, 1) BETWEEN 'A' AND 'V')
+        OR (type_budget = 'BA' AND left(code, 1) = 'X')
+        OR (type_budget = 'CAS' AND left(code, 1) = 'Y')
+        OR (type_budget = 'CCF' AND left(code, 1) = 'Z'))
+UNION ALL
+SELECT 'programme', annee, CAST(code AS VARCHAR), type_budget,
+  CASE WHEN type_budget IS NULL OR type_budget NOT IN ('BG', 'BA', 'CAS', 'CCF') THEN 'unknown_type'
+       ELSE 'programme_range' END
+FROM nomenclature_programmes
+WHERE type_budget IS NULL OR type_budget NOT IN ('BG', 'BA', 'CAS', 'CCF')
+   OR NOT ((type_budget = 'BG' AND code BETWEEN 100 AND 599)
+        OR (type_budget = 'BA' AND code BETWEEN 600 AND 699)
+        OR (type_budget = 'CAS' AND code BETWEEN 700 AND 799)
+        OR (type_budget = 'CCF' AND code BETWEEN 800 AND 899))"""

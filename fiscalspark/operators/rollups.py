@@ -224,3 +224,90 @@ def approx_amount_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFra
     return g.select("annee", "exercice", "type_budget",
                     *[F.col("q")[i].cast("decimal(20,2)").alias(n)
                       for i, n in enumerate(["q25", "q50", "q75", "q99"])], "lines")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
+
+
+def _bases():
+    from fiscalspark.operators.credits import CREDIT_CTES
+    from fiscalspark.operators.nomenclature import NOMENCLATURE_CTES
+    return CREDIT_CTES, NOMENCLATURE_CTES
+
+
+_CREDIT, _NOM = _bases()
+
+BUDGET_BY_MISSION_SQL = _with(_CREDIT, _NOM) + """
+SELECT f.annee, f.mission_code, m.libelle AS mission_libelle, m.type_budget,
+  CAST(sum(ae) AS DECIMAL(38,2)) AS total_ae, CAST(sum(cp) AS DECIMAL(38,2)) AS total_cp,
+  count(DISTINCT programme_code) AS nb_programmes
+FROM credit_facts f LEFT JOIN nomenclature_missions m
+  ON m.annee = f.annee AND m.code = f.mission_code
+GROUP BY f.annee, f.mission_code, m.libelle, m.type_budget"""
+
+BUDGET_BY_PROGRAMME_SQL = _with(_CREDIT, _NOM) + """
+SELECT g.annee, g.programme_code, p.libelle AS programme_libelle, g.mission_code,
+  p.ministere_code, g.total_ae, g.total_cp
+FROM (SELECT annee, programme_code, min(mission_code) AS mission_code,
+        CAST(sum(ae) AS DECIMAL(38,2)) AS total_ae, CAST(sum(cp) AS DECIMAL(38,2)) AS total_cp
+      FROM credit_facts GROUP BY annee, programme_code) g
+LEFT JOIN nomenclature_programmes p ON p.annee = g.annee AND p.code = g.programme_code"""
+
+BUDGET_BY_TITRE_SQL = _with(_CREDIT) + """
+SELECT g.annee, g.titre_code, b.libelle AS titre_libelle, g.total_ae, g.total_cp
+FROM (SELECT annee, titre_code, CAST(sum(ae) AS DECIMAL(38,2)) AS total_ae,
+        CAST(sum(cp) AS DECIMAL(38,2)) AS total_cp
+      FROM credit_facts GROUP BY annee, titre_code) g
+LEFT JOIN budget_codes b ON b.kind = 'titre' AND b.code = CAST(g.titre_code AS VARCHAR)"""
+
+BUDGET_BY_MINISTERE_SQL = _with(_CREDIT) + """
+SELECT annee, ministere_nom, count(DISTINCT programme_code) AS nb_programmes,
+  count(DISTINCT mission_code) AS nb_missions,
+  CAST(sum(ae) AS DECIMAL(38,2)) AS total_ae, CAST(sum(cp) AS DECIMAL(38,2)) AS total_cp
+FROM credit_facts WHERE ministere_nom IS NOT NULL GROUP BY annee, ministere_nom"""
+
+BUDGET_HIERARCHY_SQL = _with(_CREDIT, _NOM) + """
+SELECT g.annee, g.ministere_nom, g.mission_code, m.libelle AS mission_libelle, m.type_budget,
+  g.programme_code, p.libelle AS programme_libelle, g.total_ae, g.total_cp
+FROM (SELECT annee, ministere_nom, mission_code, programme_code,
+        CAST(sum(ae) AS DECIMAL(38,2)) AS total_ae, CAST(sum(cp) AS DECIMAL(38,2)) AS total_cp
+      FROM credit_facts GROUP BY ALL) g
+LEFT JOIN nomenclature_missions m ON m.annee = g.annee AND m.code = g.mission_code
+LEFT JOIN nomenclature_programmes p ON p.annee = g.annee AND p.code = g.programme_code"""
+
+YEARLY_AE_SQL = _with(_CREDIT) + """
+SELECT 'mission' AS level, annee, mission_code AS code, CAST(sum(ae) AS DECIMAL(38,2)) AS ae
+FROM credit_facts WHERE ae IS NOT NULL AND mission_code IS NOT NULL AND mission_code <> ''
+GROUP BY ALL
+UNION ALL
+SELECT 'programme', annee, CAST(programme_code AS VARCHAR), CAST(sum(ae) AS DECIMAL(38,2))
+FROM credit_facts WHERE ae IS NOT NULL AND programme_code IS NOT NULL GROUP BY ALL"""
+
+ACTION_CATEGORIE_ROLLUP_SQL = _with(_CREDIT) + """
+SELECT annee, exercice, CAST(4 - (grouping(mission_code) + grouping(programme_code)
+    + grouping(action_code) + grouping(categorie_code)) AS INTEGER) AS depth,
+  mission_code, programme_code, action_code, categorie_code,
+  CAST(sum(ae) AS DECIMAL(38,2)) AS total_ae, CAST(sum(cp) AS DECIMAL(38,2)) AS total_cp,
+  count(*) AS lines
+FROM credit_facts
+GROUP BY GROUPING SETS ((annee, exercice), (annee, exercice, mission_code),
+  (annee, exercice, mission_code, programme_code),
+  (annee, exercice, mission_code, programme_code, action_code),
+  (annee, exercice, mission_code, programme_code, action_code, categorie_code))"""
+
+YEAR_ON_YEAR_GAPS_SQL = _with(_CREDIT) + """
+, per AS (SELECT exercice, programme_code, annee, CAST(sum(ae) AS DECIMAL(38,2)) AS ae
+          FROM credit_facts WHERE programme_code IS NOT NULL GROUP BY ALL),
+steps AS (SELECT exercice, annee, lag(annee) OVER (PARTITION BY exercice ORDER BY annee) AS prev_annee
+          FROM (SELECT DISTINCT exercice, annee FROM credit_facts))
+SELECT p.exercice, p.programme_code, p.annee, p.ae, s.prev_annee, q.ae AS prev_ae,
+  CAST(p.ae - q.ae AS DECIMAL(38,2)) AS delta,
+  CASE WHEN q.ae IS NOT NULL AND q.ae <> 0
+       THEN CAST(round(CAST(p.ae - q.ae AS DECIMAL(38,2)) * 100 / q.ae, 1) AS DOUBLE) END AS pct,
+  CAST(sum(coalesce(p.ae, 0)) OVER (PARTITION BY p.exercice, p.programme_code ORDER BY p.annee
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_ae
+FROM per p JOIN steps s USING (exercice, annee)
+LEFT JOIN per q ON q.exercice = p.exercice AND q.programme_code = p.programme_code
+  AND q.annee = s.prev_annee"""

@@ -140,3 +140,34 @@ def step_flow_export(steps: DataFrame, mission_totals: DataFrame, programme_tota
                   .alias("mission_labels")))
     return (steps.join(m, ["annee", "exercice"], "left").join(p, ["annee", "exercice"], "left")
             .join(named, ["annee", "exercice"], "left"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+def _step_ctes() -> str:
+    from fiscalspark.operators.credits import CREDIT_CTES
+    rank = " ".join(f"WHEN '{k}' THEN {v}" for k, v in STAGE_RANK.items())
+    return CREDIT_CTES + f""",
+step_sequence AS (
+  SELECT annee, exercice,
+    CAST(row_number() OVER w AS INTEGER) AS ordinal,
+    (CASE exercice WHEN 'PLR' THEN 'PLRG' ELSE exercice END) || ' ' || CAST(annee AS VARCHAR) AS label,
+    lead(annee) OVER w AS next_annee, lead(exercice) OVER w AS next_exercice
+  FROM (SELECT DISTINCT annee, exercice FROM credit_facts WHERE ae IS NOT NULL)
+  WINDOW w AS (ORDER BY annee, CASE exercice {rank} ELSE {OTHER_STAGE_RANK} END, exercice)),
+step_mission_totals AS (
+  SELECT annee, exercice, mission_code, CAST(sum(ae) AS DECIMAL(38,2)) AS ae,
+    CAST(sum(cp) AS DECIMAL(38,2)) AS cp, count(DISTINCT programme_code) AS nb_pgm
+  FROM credit_facts WHERE ae IS NOT NULL AND mission_code IS NOT NULL AND mission_code <> ''
+  GROUP BY ALL),
+step_programme_totals AS (
+  SELECT annee, exercice, programme_code, CAST(sum(ae) AS DECIMAL(38,2)) AS ae,
+    CAST(sum(cp) AS DECIMAL(38,2)) AS cp, min(mission_code) AS mission_code
+  FROM credit_facts WHERE ae IS NOT NULL AND programme_code IS NOT NULL AND programme_code <> 0
+  GROUP BY ALL)"""
+
+
+STEP_CTES = _step_ctes()
+
+STEP_SEQUENCE_SQL = f"WITH {STEP_CTES}\nSELECT * FROM step_sequence"
+STEP_MISSION_TOTALS_SQL = f"WITH {STEP_CTES}\nSELECT * FROM step_mission_totals"
+STEP_PROGRAMME_TOTALS_SQL = f"WITH {STEP_CTES}\nSELECT * FROM step_programme_totals"
