@@ -29,6 +29,11 @@ def _model(spark: SparkSession, data_dir: str) -> BudgetModel:
     return BudgetModel(spark, data_dir)
 
 
+def _shared_model(spark: SparkSession, data_dir: str) -> BudgetModel:
+    """A model whose facts are materialised once, for queries that reuse them."""
+    return BudgetModel(spark, data_dir, share=True)
+
+
 # Credit loads ---------------------------------------------------------------
 
 def credit_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def credit_load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per delivered credit file."""
-    return credits.load_audit(_model(spark, data_dir).raw.credit_rows)
+    m = _shared_model(spark, data_dir)
+    return credits.load_audit(m.raw.credit_rows, m.shared(m.lines))
 
 
 def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +138,7 @@ def hierarchy_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     upserted = hierarchy.upsert_programmes(m.programmes, m.credit_extract)
     return hierarchy.backfilled_programmes(
         upserted, hierarchy.from_facts(m.facts, m.missions, m.programmes, m.actions),
@@ -209,7 +215,7 @@ def search_corpus(spark: SparkSession, data_dir: str, q: str = "") -> DataFrame:
 
 
 def document_amount_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     return corpus.document_amount_links(m.register, m.facts)
 
 
@@ -236,12 +242,12 @@ def orphan_mission_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     return quality.validation_report(m.all_years, *m.orphans())
 
 
 def validation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     years = (m.facts.select("annee")
              .unionByName(m.raw.nomenclature_rows.select(F.col("annee").cast("int"))).distinct())
     return quality.validation_stats(years, m.facts, m.programmes, m.missions, m.actions, m.register)
@@ -280,7 +286,7 @@ def budget_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_stats(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
     """Headline figures for the given years; without a list, every year seen."""
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     wanted = (spark.createDataFrame([(int(y),) for y in years], "annee int")
               if years is not None else m.all_years)
     return rollups.year_stats(m.facts, m.missions, m.programmes, m.actions, m.register, wanted)
@@ -291,7 +297,7 @@ def list_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     stats = rollups.year_stats(m.facts, m.missions, m.programmes, m.actions, m.register,
                                m.hierarchy_years)
     return rollups.global_stats(stats)
@@ -315,7 +321,7 @@ def action_categorie_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_on_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.year_on_year_gaps(_model(spark, data_dir).facts)
+    return rollups.year_on_year_gaps(_shared_model(spark, data_dir).facts)
 
 
 def approx_programme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,18 +435,18 @@ def year_graph_nodes(spark: SparkSession, data_dir: str, level: str = "programme
 
 def year_graph_links(spark: SparkSession, data_dir: str, level: str = "programme",
                      type_budget=None, mission=None, sizing: str = "ae") -> DataFrame:
-    return _model(spark, data_dir).graph_links(level, type_budget, mission, sizing)
+    return _shared_model(spark, data_dir).graph_links(level, type_budget, mission, sizing)
 
 
 def entity_churn(spark: SparkSession, data_dir: str, level: str = "programme",
                  type_budget=None, mission=None, sizing: str = "ae") -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     return flows.entity_churn(m.graph_nodes(level, type_budget, mission, sizing),
                               m.graph_links(level, type_budget, mission, sizing))
 
 
 def year_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     return flows.year_flow_export(m.mission_counts, m.programme_counts, m.actions_with_parents,
                                   m.mission_flows, m.programme_flows, m.action_flows, m.yearly_ae)
 
@@ -470,28 +476,28 @@ def step_programme_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).mission_labels
+    return _shared_model(spark, data_dir).mission_labels
 
 
 def step_graph_nodes(spark: SparkSession, data_dir: str, level: str = "mission",
                      mission=None) -> DataFrame:
-    return _model(spark, data_dir).step_nodes(level, mission)
+    return _shared_model(spark, data_dir).step_nodes(level, mission)
 
 
 def step_variance(spark: SparkSession, data_dir: str, level: str = "mission",
                   mission=None) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     return steps.variance(m.step_nodes(level, mission), m.steps)
 
 
 def step_totals(spark: SparkSession, data_dir: str, level: str = "mission",
                 mission=None) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     return steps.step_totals(m.step_nodes(level, mission), m.steps)
 
 
 def step_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared_model(spark, data_dir)
     return steps.step_flow_export(m.steps, m.step_mission_totals, m.step_programme_totals,
                                   m.mission_labels)
 

@@ -250,9 +250,9 @@ def file_identity(credit_rows: DataFrame) -> DataFrame:
                     "first_received", "last_received"))
 
 
-def load_audit(credit_rows: DataFrame) -> DataFrame:
-    """One audit row per delivered file."""
-    lines = typed_lines(credit_rows)
+def load_audit(credit_rows: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """One audit row per delivered file (``lines``: typed lines, if already built)."""
+    lines = typed_lines(credit_rows) if lines is None else lines
     findings = load_findings(lines).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("findings"))
     facts = kept_lines(lines)

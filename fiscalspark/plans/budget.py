@@ -18,15 +18,34 @@ from fiscalspark.operators import (
     credits, documents, flows, hierarchy, identity, nomenclature, quality, rollups, steps,
     vintages,
 )
+from fiscalspark.session import use_checkpoint_folder
 from fiscalspark.sources.tables import RawTables
 
 
 class BudgetModel:
-    """Lazy derived tables over the raw tables of one folder."""
+    """Lazy derived tables over the raw tables of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``share=True`` the credit lines and facts are materialised once with
+    ``checkpoint()`` in the session's checkpoint folder.  Queries that read the
+    facts several times set it: each use would otherwise push different
+    filters into its own copy of the load plan, so Spark could not reuse one
+    exchange and would type every line once per use.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, share: bool = False):
         self.spark = spark
         self.raw = RawTables(spark, folder)
+        self.share = share
+
+    def shared(self, df: DataFrame) -> DataFrame:
+        """``df`` materialised once when the model shares, else ``df`` itself."""
+        return self._shared(df)
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.share:
+            return df
+        use_checkpoint_folder(self.spark)
+        return df.checkpoint(eager=True)
 
     # Credits ---------------------------------------------------------------
     @cached_property
@@ -36,24 +55,26 @@ class BudgetModel:
     @cached_property
     def kept(self) -> DataFrame:
         """Kept credit lines with their cleaned label cells."""
-        return credits.kept_lines(self.lines)
+        return self._shared(credits.kept_lines(self.lines))
 
     @cached_property
     def facts(self) -> DataFrame:
-        return credits.kept_lines(self.lines, with_labels=False)
+        if self.share and "kept" in self.__dict__:
+            return self.kept.select(*credits.FACT_COLUMNS)
+        return self._shared(credits.kept_lines(self.lines, with_labels=False))
 
     # Hierarchy -------------------------------------------------------------
     @cached_property
     def missions(self) -> DataFrame:
-        return nomenclature.missions(self.raw.nomenclature_rows)
+        return self._shared(nomenclature.missions(self.raw.nomenclature_rows))
 
     @cached_property
     def programmes(self) -> DataFrame:
-        return nomenclature.programmes(self.raw.nomenclature_rows)
+        return self._shared(nomenclature.programmes(self.raw.nomenclature_rows))
 
     @cached_property
     def actions(self) -> DataFrame:
-        return nomenclature.actions(self.raw.nomenclature_rows)
+        return self._shared(nomenclature.actions(self.raw.nomenclature_rows))
 
     @cached_property
     def ministeres(self) -> DataFrame:
@@ -70,7 +91,7 @@ class BudgetModel:
     # Documents -------------------------------------------------------------
     @cached_property
     def register(self) -> DataFrame:
-        return documents.register(self.raw.document_files, self.raw.special_documents)
+        return self._shared(documents.register(self.raw.document_files, self.raw.special_documents))
 
     # Identity --------------------------------------------------------------
     @cached_property
