@@ -9,6 +9,7 @@ the whole plan, from the Parquet scans to the final sort.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,8 @@ from fiscalspark.sources.tables import RawTables
 class BudgetModel:
     """Lazy derived tables over the raw tables of one folder.
 
-    With ``share=True`` the credit lines and facts are materialised once with
-    ``checkpoint()`` in the session's checkpoint folder.  Queries that read the
+    With ``share=True`` the facts are materialised once as a table written in
+    the session's checkpoint folder.  Queries that read the
     facts several times set it: each use would otherwise push different
     filters into its own copy of the load plan, so Spark could not reuse one
     exchange and would type every line once per use.
@@ -44,8 +45,12 @@ class BudgetModel:
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.share:
             return df
-        use_checkpoint_folder(self.spark)
-        return df.checkpoint(eager=True)
+        # A table written once in the shared checkpoint folder: unlike an eager
+        # checkpoint() it computes the plan a single time, and it survives the
+        # loss of any executor.
+        path = f"{use_checkpoint_folder(self.spark).rstrip('/')}/shared-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # Credits ---------------------------------------------------------------
     @cached_property
@@ -66,15 +71,15 @@ class BudgetModel:
     # Hierarchy -------------------------------------------------------------
     @cached_property
     def missions(self) -> DataFrame:
-        return self._shared(nomenclature.missions(self.raw.nomenclature_rows))
+        return nomenclature.missions(self.raw.nomenclature_rows)
 
     @cached_property
     def programmes(self) -> DataFrame:
-        return self._shared(nomenclature.programmes(self.raw.nomenclature_rows))
+        return nomenclature.programmes(self.raw.nomenclature_rows)
 
     @cached_property
     def actions(self) -> DataFrame:
-        return self._shared(nomenclature.actions(self.raw.nomenclature_rows))
+        return nomenclature.actions(self.raw.nomenclature_rows)
 
     @cached_property
     def ministeres(self) -> DataFrame:
@@ -91,7 +96,7 @@ class BudgetModel:
     # Documents -------------------------------------------------------------
     @cached_property
     def register(self) -> DataFrame:
-        return self._shared(documents.register(self.raw.document_files, self.raw.special_documents))
+        return documents.register(self.raw.document_files, self.raw.special_documents)
 
     # Identity --------------------------------------------------------------
     @cached_property
