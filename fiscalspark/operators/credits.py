@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalspark.functions.cleaning import (
+    NAN_PATTERN,
     clean,
     to_decimal,
     to_integer,
@@ -42,47 +43,71 @@ LABEL_COLUMNS = ("mission_libelle", "programme_libelle", "action_libelle",
                  "sous_action_libelle")
 
 
-def _by_layout(layout: Column, labelled, coded, other) -> tuple[Column, Column]:
-    """Pick a converter pair per layout value."""
-    value = (F.when(layout == "labelled", labelled[0])
-             .when(layout == "coded", coded[0])
-             .otherwise(other[0]))
-    bad = (F.when(layout == "labelled", labelled[1])
-           .when(layout == "coded", coded[1])
-           .otherwise(other[1]))
-    return value, bad
-
-
 # Raw cells that are converted to numbers.
 CONVERTED_CELLS = ("programme", "categorie", "titre", "ministere", "ae", "cp",
                    "ae_fdc_adp", "cp_fdc_adp", "annee_cell")
 
-
-def _conversions(layout: Column) -> dict[str, tuple[str, Column, Column]]:
-    """target column -> (source column, typed value, bad flag).
-
-    Conversions read the cleaned cells ``t_<cell>`` computed one projection
-    earlier, so each cell is trimmed once however often the rules look at it.
+# How each typed column is converted: target -> (raw cell, converter per
+# layout).  "*" stands for every layout not named; None leaves the cell
+# unconverted (NULL, never a finding).
+TYPING_RULES = {
+    "programme_code": ("programme", {"labelled": "truncated", "*": "integer"}),
+    "categorie_code": ("categorie", {"labelled": "truncated", "*": "integer"}),
+    "titre_code": ("titre", {"*": "integer"}),
+    "ministere_code": ("ministere", {"*": "truncated"}),
+    "ae": ("ae", {"coded": "spaced", "*": "decimal"}),
+    "cp": ("cp", {"coded": "spaced", "*": "decimal"}),
+    "ae_fdc_adp": ("ae_fdc_adp", {"*": "decimal"}),
+    "cp_fdc_adp": ("cp_fdc_adp", {"*": "decimal"}),
+    "annee_cell_value": ("annee_cell", {"workbook": "integer", "*": None}),
+}
+
+CONVERTERS = {
+    "integer": lambda text: to_integer(text)[0],
+    "truncated": lambda text: to_truncated_int(text)[0],
+    "decimal": lambda text: to_decimal(text)[0],
+    "spaced": lambda text: to_spaced_integer(text)[0],
+}
+
+# Converters for which the text ``nan`` is a NULL rather than a failure.
+NAN_IS_NULL = ("truncated", "decimal")
+
+
+# (cell, converter) pairs the rules use, and the cells read by a converter
+# that accepts nan.
+CONVERSION_PAIRS = sorted({(cell, conv) for cell, by_layout in TYPING_RULES.values()
+                           for conv in by_layout.values() if conv})
+NAN_CELLS = sorted({cell for cell, conv in CONVERSION_PAIRS if conv in NAN_IS_NULL})
+
+
+def _candidates() -> list[Column]:
+    """Every (cell, converter) result the rules can pick, computed once each,
+    plus a ``nan_<cell>`` flag per cell in NAN_CELLS."""
+    return ([CONVERTERS[conv](F.col(f"t_{cell}")).alias(f"v_{cell}_{conv}")
+             for cell, conv in CONVERSION_PAIRS]
+            + [F.col(f"t_{cell}").rlike(NAN_PATTERN).alias(f"nan_{cell}") for cell in NAN_CELLS])
+
+
+def _picked(layout: Column, cell: str, by_layout: dict) -> tuple[Column, Column]:
+    """The typed value a line's layout picks, and whether the cell failed.
+
+    Reads only columns of :func:`_candidates`, so the choice is a cheap CASE
+    over values computed one projection earlier.
     """
-    text = {c: F.col(f"t_{c}") for c in CONVERTED_CELLS}
-    out = {}
-    prog_int, prog_trunc = to_integer(text["programme"]), to_truncated_int(text["programme"])
-    out["programme_code"] = ("programme", *_by_layout(layout, prog_trunc, prog_int, prog_int))
-    cat_int, cat_trunc = to_integer(text["categorie"]), to_truncated_int(text["categorie"])
-    out["categorie_code"] = ("categorie", *_by_layout(layout, cat_trunc, cat_int, cat_int))
-    out["titre_code"] = ("titre", *to_integer(text["titre"]))
-    out["ministere_code"] = ("ministere", *to_truncated_int(text["ministere"]))
-    for amount in ("ae", "cp"):
-        dec = to_decimal(text[amount])
-        spaced = to_spaced_integer(text[amount])
-        out[amount] = (amount, *_by_layout(layout, dec, spaced, dec))
-    for amount in ("ae_fdc_adp", "cp_fdc_adp"):
-        out[amount] = (amount, *to_decimal(text[amount]))
-    cell_year, cell_bad = to_integer(text["annee_cell"])
-    is_workbook = layout == "workbook"
-    out["annee_cell_value"] = ("annee_cell", F.when(is_workbook, cell_year),
-                               is_workbook & cell_bad)
-    return out
+    default = by_layout.get("*")
+    value = F.col(f"v_{cell}_{default}") if default else F.lit(None)
+    converted = F.lit(default is not None)
+    nan_is_null = F.lit(default in NAN_IS_NULL)
+    for name, conv in by_layout.items():
+        if name == "*":
+            continue
+        value = F.when(layout == name, F.col(f"v_{cell}_{conv}")).otherwise(value)
+        converted = F.when(layout == name, F.lit(conv is not None)).otherwise(converted)
+        nan_is_null = F.when(layout == name, F.lit(conv in NAN_IS_NULL)).otherwise(nan_is_null)
+    nan = F.col(f"nan_{cell}") if cell in NAN_CELLS else F.lit(False)
+    bad = (converted & F.col(f"t_{cell}").isNotNull() & value.isNull()
+           & ~(nan_is_null & nan))
+    return value, bad
 
 
 def typed_lines(credit_rows: DataFrame,
@@ -91,9 +116,11 @@ def typed_lines(credit_rows: DataFrame,
 
     Lines are not de-duplicated here; copies are identical, so every
     aggregate that only tests existence is unaffected by them.
-    Adds ``bad_cells`` (array of (column, value) structs), ``blank`` and
-    ``domain_bad``.  Three narrow projections: clean the text cells, convert
-    them, then gather the problems.
+    Adds one ``bad_<column>`` flag per converted column, their disjunction
+    ``has_bad``, ``blank`` and ``domain_bad``, and keeps the raw text of the
+    converted cells as ``raw_<cell>`` for the findings.  Plain boolean
+    columns keep the whole typing stage inside generated code; the list of
+    failing cells is only built for the few lines that have one.
     """
     text_cells = credit_rows.select(
         "source_file", "row_no", "received_at", "version", "layout",
@@ -109,29 +136,19 @@ def typed_lines(credit_rows: DataFrame,
         *[F.col(c).alias(f"raw_{c}") for c in CONVERTED_CELLS],
         *[clean(c).alias(f"t_{c}") for c in CONVERTED_CELLS],
     )
-    conv = _conversions(F.col("layout"))
-    kept_cols = [c for c in text_cells.columns
-                 if not c.startswith("t_") and not c.startswith("raw_")]
-    raw_cols = [f"raw_{c}" for c in CONVERTED_CELLS]
-    converted = text_cells.select(
-        *kept_cols, *raw_cols,
-        *[value.alias(target) for target, (_, value, _) in conv.items()],
-        *[bad.alias(f"bad_{target}") for target, (_, _, bad) in conv.items()],
-    )
-    bad_cells = F.filter(
-        F.array(*[
-            F.struct(F.lit(src).alias("column"), F.col(f"raw_{src}").alias("value"),
-                     F.col(f"bad_{target}").alias("bad"))
-            for target, (src, _, _) in conv.items()
-        ]),
-        lambda x: x["bad"],
-    )
-    df = converted.select(
-        *kept_cols, *conv.keys(),
-        F.transform(bad_cells, lambda x: F.struct(x["column"].alias("column"),
-                                                  x["value"].alias("value"))
-                    ).alias("bad_cells"),
+    candidates = text_cells.select(*text_cells.columns, *_candidates())
+    layout = F.col("layout")
+    picked = {target: _picked(layout, cell, by_layout)
+              for target, (cell, by_layout) in TYPING_RULES.items()}
+    kept_cols = [c for c in text_cells.columns if not c.startswith("t_")]
+    df = candidates.select(
+        *kept_cols,
+        *[value.alias(target) for target, (value, _) in picked.items()],
+        *[bad.alias(f"bad_{target}") for target, (_, bad) in picked.items()],
     )
+    has_bad = F.lit(False)
+    for target in TYPING_RULES:
+        has_bad = has_bad | F.col(f"bad_{target}")
     is_workbook = F.col("layout") == "workbook"
     df = df.withColumn(
         "annee",
@@ -141,7 +158,7 @@ def typed_lines(credit_rows: DataFrame,
         "exercice",
         F.when(is_workbook & F.col("loi_cell_value").isNotNull(),
                F.col("loi_cell_value")).otherwise(F.col("file_exercice")),
-    )
+    ).withColumn("has_bad", has_bad)
     blank = F.col("type_budget").isNull() & F.coalesce(
         F.col("programme_code") == 0, F.lit(True))
     domain_bad = (~blank & F.col("type_budget").isNotNull()
@@ -151,10 +168,18 @@ def typed_lines(credit_rows: DataFrame,
 
 def load_findings(lines: DataFrame) -> DataFrame:
     """One row per distinct failing (source_file, row_no, column)."""
-    # Exploding an empty array yields no row, so no filter is needed (and none
-    # is pushed into the scan as a copy of every conversion rule).
+    cells = F.array(*[
+        F.when(F.col(f"bad_{target}"),
+               F.struct(F.lit(cell).alias("column"), F.col(f"raw_{cell}").alias("value")))
+        for target, (cell, _) in TYPING_RULES.items()
+    ])
+    # The test sits inside the generator rather than in a filter: a filter on
+    # has_bad would be pushed below the typing projections as a copy of every
+    # conversion rule.  Exploding NULL yields no row, so clean lines vanish.
     conversion = (
-        lines.select("source_file", "row_no", F.explode("bad_cells").alias("cell"))
+        lines.select("source_file", "row_no",
+                     F.explode(F.when(F.col("has_bad"), cells)).alias("cell"))
+        .filter(F.col("cell").isNotNull())
         .select("source_file", "row_no", F.col("cell.column").alias("column"),
                 F.col("cell.value").alias("value"),
                 F.lit("conversion").alias("reason"))
@@ -172,7 +197,7 @@ def file_slices(lines: DataFrame) -> DataFrame:
     Partial aggregation collapses lines map-side; the result has about one
     row per file, whatever the number of lines.
     """
-    has_problem = (F.size("bad_cells") > 0) | F.col("domain_bad")
+    has_problem = F.col("has_bad") | F.col("domain_bad")
     return lines.groupBy("source_file", "version", "annee", "exercice").agg(
         F.max(has_problem).alias("has_problem"),
         F.max(~F.col("blank")).alias("has_kept"),
@@ -353,6 +378,7 @@ def prefer_text_deliveries(credit_rows: DataFrame) -> DataFrame:
 
 def _credit_lines_ctes() -> str:
     from fiscalspark.functions.cleaning import (
+    NAN_PATTERN,
         sql_clean, sql_decimal, sql_integer, sql_is_nan, sql_spaced_integer, sql_truncated_int,
     )
     cells = CONVERTED_CELLS
