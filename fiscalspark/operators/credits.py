@@ -378,7 +378,6 @@ def prefer_text_deliveries(credit_rows: DataFrame) -> DataFrame:
 
 def _credit_lines_ctes() -> str:
     from fiscalspark.functions.cleaning import (
-    NAN_PATTERN,
         sql_clean, sql_decimal, sql_integer, sql_is_nan, sql_spaced_integer, sql_truncated_int,
     )
     cells = CONVERTED_CELLS
@@ -473,7 +472,7 @@ CREDIT_CTES = _credit_lines_ctes()
 CREDIT_LOAD_SQL = f"WITH {CREDIT_CTES}\nSELECT * FROM credit_facts"
 
 
-def _findings_sql() -> str:
+def _findings_union() -> str:
     parts = []
     for target, src in (("programme_code", "programme"), ("categorie_code", "categorie"),
                         ("titre_code", "titre"), ("ministere_code", "ministere"), ("ae", "ae"),
@@ -483,11 +482,83 @@ def _findings_sql() -> str:
                      f"'conversion' AS reason FROM credit_checked WHERE bad_{target}")
     parts.append("SELECT source_file, row_no, 'type_budget', type_budget_raw, 'domain' "
                  "FROM credit_checked WHERE domain_bad")
-    return f"WITH {CREDIT_CTES}\nSELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + ")"
+    return "\nUNION ALL\n".join(parts)
 
 
 # Every unconvertible cell and out-of-domain budget type.
-CREDIT_LOAD_FINDINGS_SQL = _findings_sql()
+CREDIT_LOAD_FINDINGS_SQL = f"WITH {CREDIT_CTES}\nSELECT DISTINCT * FROM (\n{_findings_union()})"
+
+
+def _most_frequent_sql(name: str, value: str) -> str:
+    """Per workbook file, its most frequent non-NULL value of ``value``, ties to the smaller."""
+    return f"""
+audit_{name} AS (
+  SELECT source_file, v AS cell_{name} FROM (
+    SELECT source_file, v, row_number() OVER (
+      PARTITION BY source_file ORDER BY count(*) DESC, v) AS rn
+    FROM (SELECT source_file, {value} AS v FROM credit_text WHERE layout = 'workbook')
+    WHERE v IS NOT NULL GROUP BY source_file, v)
+  WHERE rn = 1)"""
+
+
+def _audit_sql() -> str:
+    from fiscalspark.functions.cleaning import sql_integer
+    return f"""WITH {CREDIT_CTES},
+audit_findings AS (
+  SELECT source_file, count(*) AS findings
+  FROM (SELECT DISTINCT * FROM ({_findings_union()})) GROUP BY source_file),
+audit_kept AS (
+  SELECT source_file, count(DISTINCT row_no) AS kept_rows
+  FROM credit_checked WHERE NOT blank GROUP BY source_file),
+audit_current AS (SELECT DISTINCT source_file FROM credit_facts),
+{_most_frequent_sql("annee", sql_integer("t_annee_cell"))},
+{_most_frequent_sql("loi", "loi_cell_value")},
+audit_files AS (
+  SELECT source_file, min(version) AS version, min(annee) AS col_annee,
+    min(exercice) AS col_exercice, min(received_at) AS first_received,
+    max(received_at) AS last_received
+  FROM credit_rows GROUP BY source_file)
+SELECT f.source_file, CAST(coalesce(y.cell_annee, f.col_annee) AS INTEGER) AS annee,
+  coalesce(s.cell_loi, f.col_exercice) AS exercice, CAST(f.version AS INTEGER) AS version,
+  CASE WHEN v.failed THEN 'rejected' ELSE 'accepted' END AS status,
+  CASE WHEN v.failed THEN 0 ELSE coalesce(k.kept_rows, 0) END AS rows_loaded,
+  coalesce(a.findings, 0) AS findings,
+  c.source_file IS NOT NULL AS current,
+  f.first_received, f.last_received
+FROM audit_files f
+JOIN credit_files v USING (source_file)
+LEFT JOIN audit_annee y USING (source_file)
+LEFT JOIN audit_loi s USING (source_file)
+LEFT JOIN audit_findings a USING (source_file)
+LEFT JOIN audit_kept k USING (source_file)
+LEFT JOIN audit_current c USING (source_file)"""
+
+
+# One audit row per delivered file.
+LOAD_AUDIT_SQL = _audit_sql()
+
+# Per year and stage of the delivered range: files, versions, current version, status.
+DELIVERY_MANIFEST_SQL = f"""WITH {CREDIT_CTES},
+manifest_grid AS (
+  SELECT annee, unnest([{", ".join(repr(x) for x in STAGES)}]) AS exercice
+  FROM (SELECT unnest(range(min(annee), max(annee) + 1)) AS annee FROM credit_rows)),
+manifest_delivered AS (
+  SELECT annee, exercice, count(DISTINCT source_file) AS files,
+    list_sort(list(DISTINCT version)) AS versions, max(version) AS top_version
+  FROM credit_rows GROUP BY annee, exercice),
+manifest_accepted AS (
+  SELECT r.annee, r.exercice, bool_or(NOT f.failed) AS any_accepted
+  FROM (SELECT DISTINCT annee, exercice, source_file FROM credit_rows) r
+  JOIN credit_files f USING (source_file) GROUP BY r.annee, r.exercice)
+SELECT CAST(g.annee AS INTEGER) AS annee, g.exercice, coalesce(d.files, 0) AS files,
+  coalesce(d.versions, []) AS versions, CAST(c.version AS INTEGER) AS current_version,
+  CASE WHEN d.files IS NULL THEN 'missing'
+       WHEN NOT coalesce(a.any_accepted, false) THEN 'rejected'
+       WHEN c.version = d.top_version THEN 'ok' ELSE 'stale' END AS status
+FROM manifest_grid g
+LEFT JOIN manifest_delivered d USING (annee, exercice)
+LEFT JOIN credit_current c USING (annee, exercice)
+LEFT JOIN manifest_accepted a USING (annee, exercice)"""
 
 # Lines received after a higher version of their slice began arriving.
 LATE_LINES_SQL = """

@@ -194,3 +194,10 @@ document_register AS (
 
 # The document register.
 DOCUMENT_REGISTER_SQL = f"WITH {REGISTER_CTES}\nSELECT * FROM document_register"
+
+# Files found, parsed and unparsed per delivery folder, before de-duplication.
+DOCUMENT_LOAD_SUMMARY_SQL = f"""WITH {REGISTER_CTES}
+SELECT root, count(*) AS found, count(rule) AS parsed, count(*) - count(rule) AS unparsed,
+  count(*) FILTER (WHERE rule IN ('plan', 'fr_msn', 'special')) AS msn,
+  count(*) FILTER (WHERE rule = 'fr_pgm') AS pgm
+FROM doc_classified GROUP BY root"""
