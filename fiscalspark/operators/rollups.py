@@ -311,3 +311,64 @@ SELECT p.exercice, p.programme_code, p.annee, p.ae, s.prev_annee, q.ae AS prev_a
 FROM per p JOIN steps s USING (exercice, annee)
 LEFT JOIN per q ON q.exercice = p.exercice AND q.programme_code = p.programme_code
   AND q.annee = s.prev_annee"""
+
+
+def _register_ctes() -> str:
+    from fiscalspark.operators.documents import REGISTER_CTES
+    return REGISTER_CTES
+
+
+_REG = _register_ctes()
+
+# Every mission of the yearly table with its payment total and programme count.
+MISSION_OVERVIEW_SQL = _with(_CREDIT, _NOM, """
+overview_totals AS (
+  SELECT annee, mission_code, CAST(sum(cp) AS DECIMAL(38,2)) AS total_cp,
+    count(DISTINCT programme_code) AS nb_programmes
+  FROM credit_facts GROUP BY annee, mission_code)""") + """
+SELECT m.annee, m.code, m.type_budget, m.libelle, m.libelle_abrege, t.total_cp,
+  coalesce(t.nb_programmes, 0) AS nb_programmes
+FROM nomenclature_missions m
+LEFT JOIN overview_totals t ON t.annee = m.annee AND t.mission_code = m.code"""
+
+# Headline figures per year seen in facts, hierarchy files or documents.
+_YEAR_FIGURES = """
+SELECT y.annee,
+  (SELECT count(*) FROM nomenclature_missions t WHERE t.annee = y.annee) AS missions,
+  (SELECT count(*) FROM nomenclature_programmes t WHERE t.annee = y.annee) AS programmes,
+  (SELECT count(*) FROM nomenclature_actions t WHERE t.annee = y.annee AND level = 'ACT') AS actions,
+  (SELECT count(*) FROM nomenclature_actions t WHERE t.annee = y.annee AND level = 'SSA') AS sous_actions,
+  (SELECT count(*) FROM credit_facts t WHERE t.annee = y.annee) AS lignes_budget,
+  (SELECT CAST(sum(ae) AS DECIMAL(38,2)) FROM credit_facts t WHERE t.annee = y.annee) AS total_ae,
+  (SELECT CAST(sum(cp) AS DECIMAL(38,2)) FROM credit_facts t WHERE t.annee = y.annee) AS total_cp,
+  (SELECT count(*) FROM document_register t WHERE t.annee = y.annee) AS documents
+FROM {years} y"""
+
+YEAR_STATS_SQL = _with(_CREDIT, _NOM, _REG, """
+stats_years AS (
+  SELECT annee FROM credit_facts
+  UNION SELECT CAST(annee AS INTEGER) FROM nomenclature_rows
+  UNION SELECT annee FROM document_register)""") + _YEAR_FIGURES.format(years="stats_years")
+
+# Corpus figures summed over the years that have a programme hierarchy.
+GLOBAL_STATS_SQL = _with(_CREDIT, _NOM, _REG, """
+hierarchy_years AS (SELECT DISTINCT annee FROM nomenclature_programmes)""") + f"""
+SELECT count(*) AS years, sum(programmes) AS programmes, sum(actions) AS actions,
+  sum(documents) AS documents, sum(lignes_budget) AS fact_rows
+FROM ({_YEAR_FIGURES.format(years="hierarchy_years")})"""
+
+
+def _facets_sql() -> str:
+    dims = ("exercice", "type_document", "type_budget", "niveau")
+    parts = []
+    for chosen in (None, *dims):
+        facet = "annee" if chosen is None else f"annee,{chosen}"
+        cols = ", ".join(d if d == chosen else f"CAST(NULL AS VARCHAR) AS {d}" for d in dims)
+        group = "annee" if chosen is None else f"annee, {chosen}"
+        parts.append(f"SELECT '{facet}' AS facet, annee, {cols}, count(*) AS documents\n"
+                     f"FROM document_register GROUP BY {group}")
+    return _with(_REG) + "\nUNION ALL\n".join(parts)
+
+
+# Document counts per facet combination of the register.
+DOCUMENT_FACETS_SQL = _facets_sql()
