@@ -115,6 +115,7 @@ def from_facts(facts: DataFrame, missions: DataFrame, programmes: DataFrame,
                  null_i.alias("programme_code"), null_s.alias("action_code"), "type_budget"))
     p = (facts.filter(F.col("programme_code").isNotNull())
          .groupBy("annee", "programme_code")
+         # The smallest (mission_code, type_budget) pair, NULLs first.
          .agg(F.min(F.struct("mission_code", "type_budget")).alias("first"))
          .join(programmes.select("annee", F.col("code").alias("programme_code")),
                ["annee", "programme_code"], "left_anti")
@@ -171,3 +172,38 @@ def backfilled_programmes(upserted: DataFrame, facts_found: DataFrame,
         added(facts_found, "facts").join(base, ["annee", "code"], "left_anti"))
     return with_facts.unionByName(
         added(documents_found, "documents").join(with_facts, ["annee", "code"], "left_anti"))
+
+
+def _sql_bases():
+    from fiscalspark.operators.credits import CREDIT_CTES
+    from fiscalspark.operators.nomenclature import NOMENCLATURE_CTES
+    return CREDIT_CTES, NOMENCLATURE_CTES
+
+
+_CREDIT_SQL, _NOM_SQL = _sql_bases()
+
+# Missions, programmes and actions used by facts but absent from the yearly tables.
+HIERARCHY_FROM_FACTS_SQL = f"""WITH {_CREDIT_SQL}, {_NOM_SQL}
+SELECT annee, 'MSN' AS level, mission_code, CAST(NULL AS INTEGER) AS programme_code,
+  CAST(NULL AS VARCHAR) AS action_code, min(type_budget) AS type_budget, '' AS libelle
+FROM credit_facts f
+WHERE mission_code IS NOT NULL AND mission_code <> ''
+  AND NOT EXISTS (SELECT 1 FROM nomenclature_missions m
+                  WHERE m.annee = f.annee AND m.code = f.mission_code)
+GROUP BY annee, mission_code
+UNION ALL
+SELECT annee, 'PGM', mission_code, programme_code, NULL, type_budget, ''
+FROM (SELECT annee, programme_code, mission_code, type_budget
+      FROM credit_facts f
+      WHERE programme_code IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM nomenclature_programmes p
+                        WHERE p.annee = f.annee AND p.code = f.programme_code)
+      QUALIFY row_number() OVER (PARTITION BY annee, programme_code
+                                 ORDER BY mission_code NULLS FIRST, type_budget NULLS FIRST) = 1)
+UNION ALL
+SELECT DISTINCT annee, 'ACT', NULL, programme_code, action_code, NULL, ''
+FROM credit_facts f
+WHERE programme_code IS NOT NULL AND action_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM nomenclature_actions a
+                  WHERE a.level = 'ACT' AND a.annee = f.annee
+                    AND a.programme_code = f.programme_code AND a.code = f.action_code)"""

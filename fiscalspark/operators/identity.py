@@ -175,3 +175,30 @@ def programme_lineage(events: DataFrame) -> DataFrame:
                     .groupBy("label").agg(F.count(F.lit(1)).alias("events")))
     return (labels.join(members, "label").join(event_counts, "label")
             .select("code", F.col("label").alias("lineage_id"), "members", "events"))
+
+
+def _nomenclature_sql() -> str:
+    from fiscalspark.operators.nomenclature import NOMENCLATURE_CTES
+    return NOMENCLATURE_CTES
+
+
+_NOM_SQL = _nomenclature_sql()
+
+# Every yearly programme row stamped with its canonical id when its code is listed.
+PROGRAMME_CANONICAL_IDS_SQL = f"""WITH {_NOM_SQL}
+SELECT annee, code,
+  CASE WHEN code IN (SELECT code FROM identity_rules) THEN 'PGM:' || code
+       ELSE canonical_id END AS canonical_id
+FROM nomenclature_programmes"""
+
+# Yearly programmes left without a canonical id.
+UNMATCHED_PROGRAMMES_SQL = f"""WITH {_NOM_SQL}
+SELECT annee, code, libelle FROM nomenclature_programmes
+WHERE code NOT IN (SELECT code FROM identity_rules)"""
+
+# Each listed programme in every year it exists, with that year's label.
+CANONICAL_YEAR_MAPPING_SQL = f"""WITH {_NOM_SQL}
+SELECT 'PGM:' || code AS canonical_id, annee, 'programme' AS entity_type,
+  CAST(code AS VARCHAR) AS code, libelle, 'same' AS relation
+FROM nomenclature_programmes
+WHERE code IN (SELECT code FROM identity_rules)"""
