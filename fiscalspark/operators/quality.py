@@ -124,25 +124,29 @@ def _bases():
 
 _CREDIT, _NOM, _DOCS = _bases()
 
-ORPHAN_FACTS_SQL = f"WITH {_CREDIT}, {_NOM}" + """
+_ORPHAN_FACTS_BODY = """
 SELECT annee, programme_code, count(*) AS fact_rows FROM credit_facts f
 WHERE programme_code IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM nomenclature_programmes p WHERE p.annee = f.annee AND p.code = f.programme_code)
 GROUP BY ALL"""
+ORPHAN_FACTS_SQL = f"WITH {_CREDIT}, {_NOM}" + _ORPHAN_FACTS_BODY
 
-PROGRAMMES_WITHOUT_FACTS_SQL = f"WITH {_CREDIT}, {_NOM}" + """
+_PROGRAMMES_WITHOUT_FACTS_BODY = """
 SELECT annee, code, libelle FROM nomenclature_programmes p WHERE NOT EXISTS (
   SELECT 1 FROM credit_facts f WHERE f.annee = p.annee AND f.programme_code = p.code)"""
+PROGRAMMES_WITHOUT_FACTS_SQL = f"WITH {_CREDIT}, {_NOM}" + _PROGRAMMES_WITHOUT_FACTS_BODY
 
-ORPHAN_PROGRAMME_DOCUMENTS_SQL = f"WITH {_NOM}, {_DOCS}" + """
+_ORPHAN_PROGRAMME_DOCUMENTS_BODY = """
 SELECT annee, programme_code, filename, path, root FROM document_register d
 WHERE niveau = 'PGM' AND programme_code IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM nomenclature_programmes p WHERE p.annee = d.annee AND p.code = d.programme_code)"""
+ORPHAN_PROGRAMME_DOCUMENTS_SQL = f"WITH {_NOM}, {_DOCS}" + _ORPHAN_PROGRAMME_DOCUMENTS_BODY
 
-ORPHAN_MISSION_DOCUMENTS_SQL = f"WITH {_NOM}, {_DOCS}" + """
+_ORPHAN_MISSION_DOCUMENTS_BODY = """
 SELECT annee, mission_code, filename, path, root FROM document_register d
 WHERE niveau = 'MSN' AND mission_code IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM nomenclature_missions m WHERE m.annee = d.annee AND m.code = d.mission_code)"""
+ORPHAN_MISSION_DOCUMENTS_SQL = f"WITH {_NOM}, {_DOCS}" + _ORPHAN_MISSION_DOCUMENTS_BODY
 
 VALIDATION_STATS_SQL = f"WITH {_CREDIT}, {_NOM}, {_DOCS}" + """
 , years AS (SELECT annee FROM credit_facts UNION SELECT CAST(annee AS INTEGER) FROM nomenclature_rows)
@@ -181,3 +185,29 @@ WHERE type_budget IS NULL OR type_budget NOT IN ('BG', 'BA', 'CAS', 'CCF')
         OR (type_budget = 'BA' AND code BETWEEN 600 AND 699)
         OR (type_budget = 'CAS' AND code BETWEEN 700 AND 799)
         OR (type_budget = 'CCF' AND code BETWEEN 800 AND 899))"""
+
+# Per-year integrity status from the counts of the checks above.
+VALIDATION_REPORT_SQL = f"""WITH {_CREDIT}, {_NOM}, {_DOCS},
+report_years AS (
+  SELECT annee FROM credit_facts
+  UNION SELECT CAST(annee AS INTEGER) FROM nomenclature_rows
+  UNION SELECT annee FROM document_register),
+report_counts AS (
+  SELECT y.annee,
+    (SELECT count(*) FROM ({_ORPHAN_FACTS_BODY}) c WHERE c.annee = y.annee) AS orphan_facts,
+    (SELECT count(*) FROM ({_ORPHAN_PROGRAMME_DOCUMENTS_BODY}) c
+     WHERE c.annee = y.annee) AS orphan_programme_documents,
+    (SELECT count(*) FROM ({_ORPHAN_MISSION_DOCUMENTS_BODY}) c
+     WHERE c.annee = y.annee) AS orphan_mission_documents,
+    (SELECT count(*) FROM ({_PROGRAMMES_WITHOUT_FACTS_BODY}) c
+     WHERE c.annee = y.annee) AS programmes_without_facts,
+    (SELECT count(*) FROM nomenclature_programmes
+     WHERE code NOT IN (SELECT code FROM identity_rules)) AS unmatched_programmes
+  FROM report_years y)
+SELECT annee, orphan_facts, orphan_programme_documents, orphan_mission_documents,
+  orphan_facts + orphan_programme_documents + orphan_mission_documents AS errors,
+  programmes_without_facts, unmatched_programmes,
+  programmes_without_facts + unmatched_programmes AS warnings,
+  CASE WHEN orphan_facts + orphan_programme_documents + orphan_mission_documents = 0
+       THEN 'OK' ELSE 'ERRORS' END AS status
+FROM report_counts"""
