@@ -171,3 +171,36 @@ STEP_CTES = _step_ctes()
 STEP_SEQUENCE_SQL = f"WITH {STEP_CTES}\nSELECT * FROM step_sequence"
 STEP_MISSION_TOTALS_SQL = f"WITH {STEP_CTES}\nSELECT * FROM step_mission_totals"
 STEP_PROGRAMME_TOTALS_SQL = f"WITH {STEP_CTES}\nSELECT * FROM step_programme_totals"
+
+
+def _label_ctes() -> str:
+    from fiscalspark.operators.nomenclature import NOMENCLATURE_CTES
+    return STEP_CTES + ", " + NOMENCLATURE_CTES + """,
+label_codes AS (
+  SELECT mission_code AS code FROM step_mission_totals
+  UNION SELECT code FROM nomenclature_missions),
+label_named AS (
+  SELECT code, arg_min(libelle, annee) AS label FROM nomenclature_missions
+  WHERE annee IN (SELECT annee FROM step_sequence)
+    AND libelle IS NOT NULL AND trim(libelle) <> ''
+  GROUP BY code),
+mission_labels AS (
+  SELECT c.code, coalesce(n.label, '') AS label
+  FROM label_codes c LEFT JOIN label_named n ON n.code = c.code),
+step_mission_nodes AS (
+  SELECT s.label || '::' || t.mission_code AS id, t.annee, t.exercice, s.ordinal,
+    t.mission_code AS code, t.ae,
+    CASE WHEN coalesce(l.label, '') <> '' THEN l.label ELSE t.mission_code END AS label
+  FROM step_mission_totals t JOIN step_sequence s USING (annee, exercice)
+  LEFT JOIN mission_labels l ON l.code = t.mission_code)"""
+
+
+LABEL_CTES = _label_ctes()
+
+# One display label per mission code, and the mission-level nodes and step totals.
+MISSION_LABELS_SQL = f"WITH {LABEL_CTES}\nSELECT * FROM mission_labels"
+STEP_GRAPH_NODES_SQL = f"WITH {LABEL_CTES}\nSELECT * FROM step_mission_nodes"
+STEP_TOTALS_SQL = f"""WITH {LABEL_CTES}
+SELECT s.annee, s.exercice, s.label, CAST(sum(coalesce(n.ae, 0)) AS DECIMAL(38,2)) AS total_ae
+FROM step_mission_nodes n JOIN step_sequence s USING (annee, exercice)
+GROUP BY s.annee, s.exercice, s.label"""
