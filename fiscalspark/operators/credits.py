@@ -150,20 +150,21 @@ def typed_lines(credit_rows: DataFrame,
     for target in TYPING_RULES:
         has_bad = has_bad | F.col(f"bad_{target}")
     is_workbook = F.col("layout") == "workbook"
-    df = df.withColumn(
-        "annee",
-        F.when(is_workbook & F.col("annee_cell_value").isNotNull(),
-               F.col("annee_cell_value")).otherwise(F.col("file_annee")),
-    ).withColumn(
-        "exercice",
-        F.when(is_workbook & F.col("loi_cell_value").isNotNull(),
-               F.col("loi_cell_value")).otherwise(F.col("file_exercice")),
-    ).withColumn("has_bad", has_bad)
     blank = F.col("type_budget").isNull() & F.coalesce(
         F.col("programme_code") == 0, F.lit(True))
     domain_bad = (~blank & F.col("type_budget").isNotNull()
                   & ~F.col("type_budget").isin(*allowed_budget_types))
-    return df.withColumn("blank", blank).withColumn("domain_bad", domain_bad)
+    # One projection for the derived columns: chained withColumn calls would
+    # each re-analyse the whole wide plan.
+    return df.withColumns({
+        "annee": F.when(is_workbook & F.col("annee_cell_value").isNotNull(),
+                        F.col("annee_cell_value")).otherwise(F.col("file_annee")),
+        "exercice": F.when(is_workbook & F.col("loi_cell_value").isNotNull(),
+                           F.col("loi_cell_value")).otherwise(F.col("file_exercice")),
+        "has_bad": has_bad,
+        "blank": blank,
+        "domain_bad": domain_bad,
+    })
 
 
 def load_findings(lines: DataFrame) -> DataFrame:
