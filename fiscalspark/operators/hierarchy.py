@@ -207,3 +207,47 @@ WHERE programme_code IS NOT NULL AND action_code IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM nomenclature_actions a
                   WHERE a.level = 'ACT' AND a.annee = f.annee
                     AND a.programme_code = f.programme_code AND a.code = f.action_code)"""
+
+
+def _first_of(level: str, cols: str, keys: str, present: str) -> str:
+    return (f"(SELECT annee, '{level}' AS level, {cols} FROM credit_kept WHERE {present}\n"
+            f" QUALIFY row_number() OVER (PARTITION BY annee, {keys} "
+            f"ORDER BY source_file, row_no) = 1)")
+
+
+# Mission, programme, action and sous-action attributes from the first kept line of each key.
+CREDIT_HIERARCHY_EXTRACT_SQL = f"WITH {_CREDIT_SQL}\n" + "\nUNION ALL\n".join([
+    _first_of("MSN", "mission_code, NULL::INTEGER AS programme_code, NULL::VARCHAR AS action_code, "
+                     "NULL::VARCHAR AS sous_action_code, type_budget, mission_libelle AS libelle",
+              "mission_code", "mission_code IS NOT NULL"),
+    _first_of("PGM", "mission_code, programme_code, NULL, NULL, type_budget, programme_libelle",
+              "programme_code", "programme_code IS NOT NULL"),
+    _first_of("ACT", "NULL, programme_code, action_code, NULL, NULL, action_libelle",
+              "programme_code, action_code",
+              "programme_code IS NOT NULL AND action_code IS NOT NULL"),
+    _first_of("SSA", "NULL, programme_code, action_code, sous_action_code, NULL, sous_action_libelle",
+              "programme_code, action_code, sous_action_code",
+              "programme_code IS NOT NULL AND action_code IS NOT NULL "
+              "AND sous_action_code IS NOT NULL"),
+])
+
+
+def _register_sql() -> str:
+    from fiscalspark.operators.documents import REGISTER_CTES
+    return REGISTER_CTES
+
+
+# Missions and programmes named only by documents, attributes from the smallest path.
+HIERARCHY_FROM_DOCUMENTS_SQL = f"""WITH {_NOM_SQL}, {_register_sql()}
+(SELECT annee, 'MSN' AS level, mission_code, NULL::INTEGER AS programme_code, type_budget,
+   '' AS libelle
+ FROM document_register d
+ WHERE mission_code IS NOT NULL AND NOT EXISTS (
+   SELECT 1 FROM nomenclature_missions m WHERE m.annee = d.annee AND m.code = d.mission_code)
+ QUALIFY row_number() OVER (PARTITION BY annee, mission_code ORDER BY path, root) = 1)
+UNION ALL
+(SELECT annee, 'PGM', mission_code, programme_code, type_budget, ''
+ FROM document_register d
+ WHERE programme_code IS NOT NULL AND NOT EXISTS (
+   SELECT 1 FROM nomenclature_programmes p WHERE p.annee = d.annee AND p.code = d.programme_code)
+ QUALIFY row_number() OVER (PARTITION BY annee, programme_code ORDER BY path, root) = 1)"""

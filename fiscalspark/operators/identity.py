@@ -202,3 +202,19 @@ SELECT 'PGM:' || code AS canonical_id, annee, 'programme' AS entity_type,
   CAST(code AS VARCHAR) AS code, libelle, 'same' AS relation
 FROM nomenclature_programmes
 WHERE code IN (SELECT code FROM identity_rules)"""
+
+# Rename, move and split events as identity event rows.
+ENTITY_EVENTS_SQL = """
+SELECT CAST(year AS INTEGER) AS annee, 'rename' AS event_type, 'PGM:' || code AS source_canonical_id,
+  NULL::VARCHAR AS target_canonical_id,
+  coalesce(old_label, 'None') || ' → ' || coalesce(new_label, 'None') AS description
+FROM identity_events WHERE type = 'rename'
+UNION ALL
+SELECT CAST(year AS INTEGER), 'move',
+  array_to_string(list_transform(sources, lambda s: s.code || ' (' || coalesce(s.label, '') || ')'), ', '),
+  coalesce(t.canonical_id, 'PGM:' || t.code),
+  coalesce(description, note, '')
+FROM (SELECT *, unnest(targets) AS t FROM identity_events WHERE type = 'move')
+UNION ALL
+SELECT CAST(year AS INTEGER), 'split', NULL, NULL, coalesce(description, note, '')
+FROM identity_events WHERE type = 'split'"""
