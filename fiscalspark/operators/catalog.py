@@ -120,3 +120,28 @@ def mission_tree(missions: DataFrame, programmes: DataFrame, actions: DataFrame)
     return (missions.join(pgm.withColumnRenamed("mission_code", "code"), ["annee", "code"], "left")
             .select("annee", "code", "libelle", "type_budget",
                     F.coalesce("programmes", F.array().cast(programme_type)).alias("programmes")))
+
+
+def _nomenclature_sql() -> str:
+    from fiscalspark.operators.nomenclature import NOMENCLATURE_CTES
+    return NOMENCLATURE_CTES
+
+
+_NOM_SQL = _nomenclature_sql()
+
+# The catalog lists for their default year: the latest year with a programme
+# hierarchy (ministries: the latest year with ministries), no other filter.
+LIST_MISSIONS_SQL = f"""WITH {_NOM_SQL}
+SELECT code, type_budget, libelle, libelle_abrege FROM nomenclature_missions
+WHERE annee = (SELECT max(annee) FROM nomenclature_programmes)"""
+
+LIST_PROGRAMMES_SQL = f"""WITH {_NOM_SQL}
+SELECT p.code, p.libelle, p.libelle_abrege, p.mission_code, p.ministere_code, p.type_budget,
+  m.libelle AS mission_libelle
+FROM nomenclature_programmes p
+LEFT JOIN nomenclature_missions m ON m.annee = p.annee AND m.code = p.mission_code
+WHERE p.annee = (SELECT max(annee) FROM nomenclature_programmes)"""
+
+LIST_MINISTERES_SQL = f"""WITH {_NOM_SQL}
+SELECT code, libelle, libelle_abrege FROM nomenclature_ministeres
+WHERE annee = (SELECT max(annee) FROM nomenclature_ministeres)"""

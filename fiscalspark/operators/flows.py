@@ -285,3 +285,14 @@ SELECT y.from_year, y.to_year, a.programme_code, a.code, b.mission_code AS paren
 FROM year_pairs y JOIN actions_with_parents a ON a.annee = y.from_year
 JOIN actions_with_parents b ON b.annee = y.to_year AND b.programme_code = a.programme_code
   AND b.code = a.code"""
+
+# Programmes whose label changes between adjacent loaded years, and whether a
+# rename event records it.
+RENAME_DETECTION_SQL = f"WITH {GRAPH_CTES}" + """
+SELECT y.from_year, y.to_year, a.code, trim(a.libelle) AS old_label, trim(b.libelle) AS new_label,
+  EXISTS (SELECT 1 FROM identity_events e
+          WHERE e.type = 'rename' AND e.code = a.code
+            AND e.year > y.from_year AND e.year <= y.to_year) AS recorded
+FROM year_pairs y JOIN nomenclature_programmes a ON a.annee = y.from_year
+JOIN nomenclature_programmes b ON b.annee = y.to_year AND b.code = a.code
+WHERE trim(a.libelle) IS DISTINCT FROM trim(b.libelle)"""
