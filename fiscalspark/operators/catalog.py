@@ -145,3 +145,17 @@ WHERE p.annee = (SELECT max(annee) FROM nomenclature_programmes)"""
 LIST_MINISTERES_SQL = f"""WITH {_NOM_SQL}
 SELECT code, libelle, libelle_abrege FROM nomenclature_ministeres
 WHERE annee = (SELECT max(annee) FROM nomenclature_ministeres)"""
+
+# The code list as stored.
+LIST_CONSTANTS_SQL = "SELECT code, kind, parent_code, libelle FROM budget_codes"
+
+# Budget types, titres and categories flattened into one table, on a first run.
+SEED_DIMENSIONS_SQL = """
+SELECT * FROM (
+  SELECT kind,
+    CASE WHEN kind = 'type_budget' THEN code
+         ELSE CAST(TRY_CAST(code AS INTEGER) AS VARCHAR) END AS code,
+    CASE WHEN kind = 'categorie' THEN TRY_CAST(parent_code AS INTEGER) END AS titre_code,
+    libelle
+  FROM budget_codes WHERE kind IN ('type_budget', 'titre', 'categorie'))
+WHERE code IS NOT NULL"""

@@ -201,3 +201,7 @@ SELECT root, count(*) AS found, count(rule) AS parsed, count(*) - count(rule) AS
   count(*) FILTER (WHERE rule IN ('plan', 'fr_msn', 'special')) AS msn,
   count(*) FILTER (WHERE rule = 'fr_pgm') AS pgm
 FROM doc_classified GROUP BY root"""
+
+# The registered documents of the latest year that has any.
+LIST_DOCUMENTS_SQL = f"""WITH {REGISTER_CTES}
+SELECT * FROM document_register WHERE annee = (SELECT max(annee) FROM document_register)"""
