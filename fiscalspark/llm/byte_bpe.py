@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from fiscalspark.llm.word_cache import WordCache, batches_by_size, segments_of
+from fiscalspark.llm.word_cache import WordCache, id_cache, packed_ids
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,9 +55,7 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
 def _encoder(ranks_file: str) -> WordCache[bytes]:
     """One encoder for each worker process and rank file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    tokenizer = tokenizer_from_ranks(read_ranks(ranks_file))
-    return WordCache(lambda texts: (np.array(e.ids, dtype="<u4").tobytes()
-                                    for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    return id_cache(tokenizer_from_ranks(read_ranks(ranks_file)))
 
 
 @cache
@@ -69,11 +67,7 @@ def encode(ranks_file: str, text: Column) -> Column:
     """Token ids of each text as packed little-endian unsigned 32-bit integers; null is empty."""
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks_file)
-        parts = [list(segments_of(t or "")) for t in texts.to_pylist()]
-        packed = (b"".join(values) for batch in batches_by_size(s for p in parts for s in p)
-                  for values in encoder.values(batch))
-        return pa.array([b"".join(next(packed) for _ in p) for p in parts], pa.binary())
+        return pa.array(packed_ids(_encoder(ranks_file), texts.to_pylist()), pa.binary())
 
     return ids(text)
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import byte_bpe, pii, quality, simhash, token_counts
+from fiscalspark.llm import ann, byte_bpe, html_text, line_dedup, lm_score, packing, pii, quality, simhash, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,31 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in pii.BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), capacity=2048)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents have, and where these were."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated(docs, spans_col="removed").withColumn("n_removed", F.size("removed"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return ann.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.main_text(_table(spark, data_dir, "pages"))
+
+
+def typicality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each document's word pairs are of all documents."""
+    docs = _table(spark, data_dir, "documents")
+    return lm_score.backoff_scores(docs, corpus=docs)

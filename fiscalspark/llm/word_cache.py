@@ -13,6 +13,9 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import Generic, TypeVar
 
+import numpy as np
+from tokenizers import Tokenizer
+
 V = TypeVar("V")
 
 #: Unicode white space, which is what the split pattern's \s stands for.
@@ -76,3 +79,17 @@ def batches_by_size(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[li
             batch, size = [], 0
     if batch:
         yield batch
+
+
+def id_cache(tokenizer: Tokenizer) -> WordCache[bytes]:
+    """A cache of token ids, packed as little-endian unsigned 32-bit integers; no special tokens are added."""
+    return WordCache(lambda texts: (np.array(e.ids, dtype="<u4").tobytes()
+                                    for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+
+def packed_ids(cache: WordCache[bytes], texts: Iterable[str | None]) -> Iterator[bytes]:
+    """Packed ids of each whole text, encoded in batches of bounded size; null is empty."""
+    parts = [list(segments_of(text or "")) for text in texts]
+    packed = (b"".join(values) for batch in batches_by_size(s for p in parts for s in p) for values in cache.values(batch))
+    for p in parts:
+        yield b"".join(next(packed) for _ in p)
