@@ -138,9 +138,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     def extracted(pages: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([text_within(blocks_of(html or ""), path) for html, path in zip(pages.to_pylist(), paths.to_pylist())], pa.string())
 
-    votes = pages.select(host_of(F.col(url_col)).alias("voting_host"), proposals(F.col(html_col)).alias("v")).where("v.path is not null")
+    votes = pages.select(host_of(F.col(url_col)).alias("voting_host"), proposals(F.col(html_col)).alias("v"))
     winners = (votes.groupBy("voting_host", F.col("v.path").alias("path")).agg(F.count("*").alias("pages"), F.sum("v.score").alias("score"))
-               .groupBy("voting_host").agg(F.max_by("path", F.struct("pages", "score", "path")).alias("winning_path")))
+               .groupBy("voting_host").agg(F.max_by("path", F.struct(F.col("path").isNotNull(), "pages", "score", "path")).alias("winning_path")))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(F.col(url_col)).alias("host"))
     return (rows.join(winners, F.col("host") == F.col("voting_host"), "left")
             .select("page_id", "url", extracted("html", "winning_path").alias("text"))
