@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fiscalspark.llm.word_cache import WordCache, batches_by_size, segments_of
+from fiscalspark.llm.word_cache import WordCache, batches_by_size, segments_of, word_encoder
 
 
 @cache
@@ -21,7 +21,8 @@ def _counter(tokenizer_file: str) -> WordCache[int]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordCache(lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    encode = word_encoder(tokenizer)
+    return WordCache(lambda texts: list(map(len, encode(texts))))
 
 
 def count_tokens(texts: list[str], tokenizer_file: str) -> list[int]:
