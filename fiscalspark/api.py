@@ -68,10 +68,14 @@ def prefer_text_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = spark.read.parquet(f"{data_dir}/credit_rows.parquet")
-    return (spark.readStream.schema(raw.schema)
-            .option("pathGlobFilter", "credit_rows.parquet")
-            .parquet(data_dir))
+    """The credit lines as a stream, whether they lie in one file or in a folder of part files."""
+    path = f"{data_dir}/credit_rows.parquet"
+    raw = spark.read.parquet(path)
+    stream = spark.readStream.schema(raw.schema)
+    first = raw.select("_metadata.file_name").first()
+    if first and first[0] == "credit_rows.parquet":  # streams read folders, so pick the file out of its folder
+        return stream.option("pathGlobFilter", "credit_rows.parquet").parquet(data_dir)
+    return stream.parquet(path)
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:

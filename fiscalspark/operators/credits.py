@@ -25,6 +25,7 @@ from fiscalspark.functions.cleaning import (
     to_spaced_integer,
     to_truncated_int,
 )
+from fiscalspark.session import written_once
 
 # Budget types a credit line may carry, compared exactly after trimming.
 ALLOWED_BUDGET_TYPES = ("BG", "BA", "CAS", "CCF")
@@ -222,12 +223,13 @@ def current_versions(slices: DataFrame) -> DataFrame:
 def kept_lines(lines: DataFrame, with_labels: bool = True) -> DataFrame:
     """Lines credit_load keeps: typed, de-duplicated, optionally with labels.
 
-    File verdicts and current versions are tiny aggregates over a
-    column-pruned scan; they are broadcast into two joins.  Copies of a line
+    File verdicts and current versions come from one row per file slice, which
+    is written first: its size is then known, so Spark broadcasts it into both
+    joins instead of shuffling the lines by file.  Copies of a line
     are identical, so a final ``distinct`` over the projected columns removes
     them with a hash aggregate (no sort): the only wide shuffle over lines.
     """
-    slices = file_slices(lines)
+    slices = written_once(file_slices(lines))
     current = current_versions(slices)
     failed = file_verdicts(slices).filter("failed").select("source_file")
     columns = FACT_COLUMNS + (LABEL_COLUMNS if with_labels else ())

@@ -144,26 +144,28 @@ def programme_lineage(events: DataFrame) -> DataFrame:
     """Connected components of codes linked by move events.
 
     The graph is kept bipartite (code -- event) so that no pairwise edges are
-    emitted within an event.  Labels propagate as minimum codes through
+    emitted within an event.  An event links codes only if it names some on both
+    sides; other codes are lineages of their own.  Labels propagate as minimum codes through
     alternating aggregations until nothing changes; lineage is cut with
     ``checkpoint()`` in the cluster's checkpoint folder every iteration.
     """
     spark = events.sparkSession
     moves = events.filter(F.col("type") == "move")
-    ev = moves.select(
-        F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in moves.columns]))).alias("event"),
-        "sources", "targets").dropDuplicates(["event"])
+    use_checkpoint_folder(spark)
+    ev = (moves.dropDuplicates().select(F.monotonically_increasing_id().alias("event"), "sources", "targets")
+          .checkpoint())  # so that event numbers don't change
     src = ev.select("event", F.explode("sources").alias("x")).select("event", F.col("x.code").alias("code"))
     tgt = ev.select("event", F.explode("targets").alias("x")).select("event", F.col("x.code").alias("code"))
-    edges = src.unionByName(tgt).filter(F.col("code").isNotNull()).distinct()
-    use_checkpoint_folder(spark)
-    edges = edges.checkpoint()
+    edges = src.unionByName(tgt).filter(F.col("code").isNotNull()).distinct().checkpoint()
+    linking = (src.filter("code IS NOT NULL").select("event")
+               .intersect(tgt.filter("code IS NOT NULL").select("event")))
+    links = edges.join(linking, "event", "left_semi").checkpoint()
 
     labels = edges.select("code").distinct().withColumn("label", F.col("code"))
     while True:
-        event_label = edges.join(labels, "code").groupBy("event").agg(F.min("label").alias("elabel"))
-        new_labels = edges.join(event_label, "event").groupBy("code").agg(
-            F.min("elabel").alias("label"))
+        event_label = links.join(labels, "code").groupBy("event").agg(F.min("label").alias("elabel"))
+        spread = links.join(event_label, "event").select("code", F.col("elabel").alias("label"))
+        new_labels = spread.unionByName(labels).groupBy("code").agg(F.min("label").alias("label"))
         new_labels = new_labels.checkpoint()
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "code").filter(
             F.col("label") != F.col("old")).limit(1).count()

@@ -14,6 +14,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalspark.functions.rounding import percent_of
+
 TOTAL_TYPE = "decimal(38,2)"
 
 # Digit-group separator of French amounts: the narrow no-break space.
@@ -128,7 +130,8 @@ def mission_overview(missions: DataFrame, by_mission: DataFrame) -> DataFrame:
 
 def _scaled(v: Column, divisor: int, digits: int) -> Column:
     """``v / divisor`` rounded half away from zero, as text with a decimal comma."""
-    q = F.round(v / F.lit(Decimal(divisor)), digits).cast(f"decimal(38,{digits})")
+    rounded = F.round(v, digits + 1 - len(str(divisor)))  # before dividing, which would round by itself
+    q = (rounded / F.lit(Decimal(divisor))).cast(f"decimal(38,{digits})")
     return F.translate(q.cast("string"), ".", ",")
 
 
@@ -200,8 +203,7 @@ def year_on_year_gaps(facts: DataFrame) -> DataFrame:
     out = (per.join(steps, ["exercice", "annee"], "left")
            .join(prev, ["exercice", "programme_code", "prev_annee"], "left"))
     delta = (F.col("ae") - F.col("prev_ae")).cast(TOTAL_TYPE)
-    pct = F.when(F.col("prev_ae").isNotNull() & (F.col("prev_ae") != 0),
-                 F.round(F.col("delta") * 100 / F.col("prev_ae"), 1).cast("double"))
+    pct = percent_of(F.col("delta"), F.col("prev_ae"))
     running = F.sum(F.coalesce("ae", F.lit(0))).over(
         Window.partitionBy("exercice", "programme_code").orderBy("annee")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -12,6 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalspark.functions.rounding import percent_of
+
 TOTAL_TYPE = "decimal(38,2)"
 
 # Order of stages within a year: bill, enacted law, outturn; others sit with LFI.
@@ -111,7 +113,7 @@ def variance(nodes: DataFrame, steps: DataFrame) -> DataFrame:
     ae2 = F.coalesce("a2", F.lit(Decimal(0))).cast(TOTAL_TYPE)
     j = j.select("source", "target", "code", ae1.alias("ae1"), ae2.alias("ae2"), "y1", "e1", "y2", "e2")
     delta = (F.col("ae2") - F.col("ae1")).cast(TOTAL_TYPE)
-    pct = F.when(F.col("ae1") != 0, F.round(delta * 100 / F.col("ae1"), 1).cast("double"))
+    pct = percent_of(delta, F.col("ae1"))
     value = F.greatest(F.lit(1.0), F.least("ae1", "ae2").cast("double") / 1e6)
     transition = (((F.col("y1") == F.col("y2")) & (F.col("e1") == "PLF")
                    & F.col("e2").isin("LFI", "PLR")) | (F.col("e1") == "PLR"))

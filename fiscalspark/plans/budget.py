@@ -9,7 +9,6 @@ the whole plan, from the Parquet scans to the final sort.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from fiscalspark.operators import (
     credits, documents, flows, hierarchy, identity, nomenclature, quality, rollups, steps,
     vintages,
 )
-from fiscalspark.session import use_checkpoint_folder
+from fiscalspark.session import written_once
 from fiscalspark.sources.tables import RawTables
 
 
@@ -45,12 +44,7 @@ class BudgetModel:
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.share:
             return df
-        # A table written once in the shared checkpoint folder: unlike an eager
-        # checkpoint() it computes the plan a single time, and it survives the
-        # loss of any executor.
-        path = f"{use_checkpoint_folder(self.spark).rstrip('/')}/shared-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return written_once(df)
 
     # Credits ---------------------------------------------------------------
     @cached_property

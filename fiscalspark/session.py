@@ -8,8 +8,9 @@ is absent (local runs and tests) does :func:`ensure_checkpoint_dir` set one.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -63,4 +64,17 @@ def use_checkpoint_folder(spark: SparkSession) -> str:
     current = checkpoint_dir(spark)
     if current:
         return ensure_checkpoint_dir(spark, current)
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Set {CHECKPOINT_KEY} to a folder that all machines of the cluster share.")
     return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="fiscalspark-checkpoints-"))
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a table in the shared checkpoint folder, and read from there.
+
+    Unlike an eager ``checkpoint()`` this computes the plan a single time, and
+    later plans know the table's true size, so small tables are broadcast.
+    """
+    path = f"{use_checkpoint_folder(df.sparkSession).rstrip('/')}/shared-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -45,7 +45,8 @@ def _brute_force(moves):
         codes = [c for c in srcs + tgts if c is not None]
         for c in codes:
             parent.setdefault(c, c)
-        for a in codes[1:]:
+        both_sides = any(c is not None for c in srcs) and any(c is not None for c in tgts)
+        for a in codes[1:] if both_sides else []:
             ra, rb = find(codes[0]), find(a)
             if ra != rb:
                 parent[max(ra, rb)] = min(ra, rb)
@@ -77,3 +78,9 @@ def test_lineage_matches_union_find(spark):
     got = {r.code: (r.lineage_id, r.members, r.events)
            for r in identity.programme_lineage(_events(spark, rows)).collect()}
     assert got == _brute_force(moves)
+
+
+def test_sources_without_a_target_stay_apart(spark):
+    rows = [("move", 2030, None, None, None, "no target code", None, [(1, None), (2, None)], [(None, "X", None)])]
+    got = sorted((r.code, r.lineage_id, r.members) for r in identity.programme_lineage(_events(spark, rows)).collect())
+    assert got == [(1, 1, 1), (2, 2, 1)]

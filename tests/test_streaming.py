@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fiscalspark import api
 from fiscalspark.operators import credits
 from fiscalspark.streaming import arrivals, facts_stream
 from tests.conftest import data_dir, rows_of
@@ -54,3 +55,10 @@ def test_arrivals_by_day_matches_brute_force(spark):
         want.append((day, ex, len(g), len(g.drop_duplicates(["source_file", "row_no"])),
                      g["source_file"].nunique()))
     assert got == rows_of(want)
+
+
+def test_streams_read_a_file_and_a_folder_alike(spark):
+    folder = data_dir("sf0.001")
+    parts = tempfile.mkdtemp(prefix="stream-folder-")
+    spark.read.parquet(f"{folder}/credit_rows.parquet").repartition(3).write.parquet(f"{parts}/credit_rows.parquet")
+    assert rows_of(api.arrivals_by_day(spark, parts).collect()) == rows_of(api.arrivals_by_day(spark, folder).collect())
