@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark.operators import (
-    catalog, corpus, credits, documents, flows, hierarchy, identity, quality, rollups, steps,
-    vintages,
+    catalog, corpus, credits, documents, flows, hierarchy, identity, quality, rollups,
+    staffing, steps, vintages,
 )
 from fiscalspark.plans.budget import BudgetModel
 from fiscalspark.plans.rebuild import full_rebuild as rebuild_all
@@ -62,6 +62,11 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.late_lines(_model(spark, data_dir).raw.credit_rows)
 
 
+def staffing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-time equivalents per year and stage, with totals for each mission and programme."""
+    return staffing.staffing_rollup(spark.read.parquet(f"{data_dir}/staffing_rows.parquet"))
+
+
 def prefer_text_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files to load when a delivery exists both as text and as workbook."""
     return credits.prefer_text_deliveries(_model(spark, data_dir).raw.credit_rows)
