@@ -1,53 +1,105 @@
 """Typicality of documents under a word-pair language model with stupid backoff.
 
-Words and word pairs of a corpus are counted in tables partitioned by hash.  A
-word after another scores the share of pairs that continue the first word this
-way; a pair the corpus doesn't have backs off to the word's own share, times a
-fixed factor.  Documents are exploded into pairs, joined to the tables, and
-summed again.
+Each document is scored by what the other documents of its corpus have.  A word
+after another scores the share of the first word's occurrences that continue
+this way.  A pair that no other document has backs off to the word's own share,
+times a fixed factor.
+
+Documents are exploded into distinct pairs with their counts, which are
+partitioned by hash, given the count of their pair in the whole corpus, and
+summed again per document.  A pair is two 32-bit word digests in one long;
+words that share a digest share their counts.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from fiscalspark.llm.quality import words_of
+from fiscalspark.session import written_once
 
 BACKOFF = 0.4
+#: A word is common if it is at least one in this many words, so there can't be more common words than this.
+COMMON_WORDS = 1000
+COUNTS = "array<struct<item:bigint,own:int>>"
+
+
+@lru_cache(1 << 20)
+def word_digest(word: bytes) -> int:
+    return xxhash.xxh32_intdigest(word)
+
+
+def digests_of(text: str | None) -> np.ndarray:
+    """Digests of the words of a text, after that of the empty word, which marks the beginning."""
+    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
+    return np.fromiter(map(word_digest, [b"", *words]), np.int64, len(words) + 1)
+
+
+def counted(items: list[np.ndarray]) -> pa.Array:
+    """The distinct items of each array, with their counts."""
+    found = [np.unique(i, return_counts=True) for i in items]
+    rows = pa.StructArray.from_arrays([pa.array(np.concatenate([i for i, _ in found] or [[]]), pa.int64()),
+                                       pa.array(np.concatenate([n for _, n in found] or [[]]), pa.int32())], ["item", "own"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(i) for i, _ in found)]), pa.int32()), rows)
+
 
+def word_counts(texts: pa.Array) -> pa.Array:
+    return counted([digests_of(text.as_py()) for text in texts])
 
-def _pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(scored_id, pair, context, word)``, as hashes, for each word; the first word has an empty context."""
-    def pair(word: Column, i: Column) -> Column:
-        before = F.coalesce(F.get("words", i - 1), F.lit(""))
-        return F.struct(F.xxhash64(before, word).alias("pair"), F.xxhash64(before).alias("context"), F.xxhash64(word).alias("word"))
 
-    words = docs.select(F.col(id_col).cast("long").alias("scored_id"), words_of(F.lower(F.coalesce(F.col(text_col), F.lit("")))).alias("words"))
-    return words.select("scored_id", F.inline(F.transform("words", pair)))
+def pair_counts(texts: pa.Array) -> pa.Array:
+    digests = [digests_of(text.as_py()) for text in texts]
+    return counted([d[:-1] << 32 | d[1:] for d in digests])
 
 
-def backoff_scores(docs: DataFrame, corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Mean log10 score of the words of each document in ``docs``, under counts of the whole ``corpus``.
+def first_word(pair: Column) -> Column:
+    return F.shiftrightunsigned(pair, 32)
 
-    Returns ``(doc_id, n_words, score)``, one row per id; rows that share an
-    id, or have none, count as one document.  A null or empty text has no words
-    and a null score.  A word the corpus lacks counts as if it had occurred once.
+
+def second_word(pair: Column) -> Column:
+    return pair.bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def with_corpus_count(pairs: DataFrame, common: list[int]) -> DataFrame:
+    """``pairs`` with ``n``, the count of each pair in all documents.
+
+    Pairs of two common words may be in every document.  They are few, so
+    their counts are broadcast; all others are counted where they meet.
     """
-    seen = _pairs(corpus, id_col, text_col)
-    pairs = seen.groupBy("pair").agg(F.count("*").alias("n"), F.first("context").alias("context"))
-    contexts = pairs.groupBy(F.col("context").alias("known_context")).agg(F.sum("n").alias("n_context"))
-    pair_scores = pairs.join(contexts, F.col("context") == F.col("known_context")).select(
-        F.col("pair").alias("known_pair"), F.log10(F.col("n") / F.col("n_context")).alias("pair_score"))
-    words = seen.groupBy(F.col("word").alias("known_word")).agg(F.count("*").alias("n_word"))
-    total = words.agg(F.coalesce(F.sum("n_word"), F.lit(1)).alias("total"))
-
-    looked_up = _pairs(docs, id_col, text_col).join(pair_scores, F.col("pair") == F.col("known_pair"), "left")
-    found = looked_up.where("pair_score is not null").groupBy("scored_id").agg(F.count("*").alias("n"), F.sum("pair_score").alias("s"))
-    rest = (looked_up.where("pair_score is null").join(words, F.col("word") == F.col("known_word"), "left")
-            .groupBy("scored_id").agg(F.count("*").alias("n"), F.sum(F.log10(F.coalesce("n_word", F.lit(1)))).alias("s")))
-    share = F.log10(F.lit(BACKOFF)) - F.log10(total.scalar())
-    rest = rest.select("scored_id", "n", (F.col("s") + F.col("n") * share).alias("s"))
+    both = first_word(F.col("item")).isin(common) & second_word(F.col("item")).isin(common)
+    frequent = pairs.where(both)
+    counts = frequent.groupBy(F.col("item").alias("known")).agg(F.sum("own").alias("n"))
+    rest = pairs.where(~both).withColumn("n", F.sum("own").over(Window.partitionBy("item")))
+    return frequent.join(F.broadcast(counts), F.col("item") == F.col("known")).select(*pairs.columns, "n").union(rest)
+
+
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Mean log10 score of the words of each document, under counts of all other documents.
+
+    Returns ``(doc_id, n_words, score)``, one row per id.  Rows that share an
+    id, or have none, are scored each against all other rows and then averaged
+    as one document.  A null or empty text has no words and a null score.  A
+    word that occurs nowhere else counts as if it had occurred once.
+    """
+    words = written_once(docs.select(F.inline(F.arrow_udf(word_counts, COUNTS)(text_col))).groupBy(F.col("item").alias("digest")).agg(F.sum("own").alias("n_digest")))
+    total = words.agg(F.sum("n_digest")).first()[0] or 1
+    common = [r["digest"] for r in words.where(F.col("n_digest") * COMMON_WORDS >= total).collect()]
+
+    pairs = docs.select(F.col(id_col).cast("long").alias("scored_id"), F.inline(F.arrow_udf(pair_counts, COUNTS)(text_col)))
+    others = F.col("n") - F.col("own")
+    looked_up = with_corpus_count(pairs, common).select(
+        "scored_id", "own", others.alias("others"), F.when(others > 0, first_word(F.col("item"))).otherwise(second_word(F.col("item"))).alias("single"))
+    # The pair's own occurrences are taken off the single word's count as well.
+    n_single = F.greatest(F.col("n_digest") - F.col("own"), F.lit(1))
+    share = F.when(F.col("others") > 0, F.col("others") / n_single).otherwise(BACKOFF * n_single / total)
+    scored = (looked_up.join(words, F.col("single") == F.col("digest"))
+              .groupBy("scored_id").agg(F.sum("own").alias("n"), F.sum(F.col("own") * F.log10(share)).alias("s")))
     none = docs.select(F.col(id_col).cast("long").alias("scored_id"), F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("s"))
-    return found.union(rest).union(none).groupBy(F.col("scored_id").alias("doc_id")).agg(
+    return scored.union(none).groupBy(F.col("scored_id").alias("doc_id")).agg(
         F.sum("n").alias("n_words"), F.sum("s").alias("total")).select("doc_id", "n_words", (F.col("total") / F.col("n_words")).alias("score"))

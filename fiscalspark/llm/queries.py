@@ -83,6 +83,5 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typicality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How typical each document's word pairs are of all documents."""
-    docs = _table(spark, data_dir, "documents")
-    return lm_score.backoff_scores(docs, corpus=docs)
+    """How typical each document's word pairs are of all other documents."""
+    return lm_score.backoff_scores(_table(spark, data_dir, "documents"))

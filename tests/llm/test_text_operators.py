@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -127,13 +128,31 @@ def test_nearest_vectors_against_brute_force(spark):
     assert hits >= 0.95 * 300 and set(found) == set(range(0, 600, 20))
 
 
-def test_backoff_scores(spark):
-    corpus = docs_of(spark, ["a b a b", "a c"])
-    scored = {r["doc_id"]: r for r in lm_score.backoff_scores(docs_of(spark, ["a b", "b c", None]), corpus).collect()}
-    # Both corpus texts begin with "a"; "a" is followed by "b" twice and by "c" once.
-    assert scored[0]["score"] == pytest.approx((np.log10(1) + np.log10(2 / 3)) / 2)
-    assert scored[1]["score"] == pytest.approx((np.log10(0.4 * 2 / 6) + np.log10(0.4 * 1 / 6)) / 2)
-    assert scored[2]["n_words"] == 0 and scored[2]["score"] is None
+def plain_backoff_scores(texts):
+    """Every text by the counts that the others have."""
+    words = [["", *(t or "").lower().encode().split()] for t in texts]
+    pairs = [Counter(zip(w, w[1:])) for w in words]
+    every, single = sum(pairs, Counter()), sum(map(Counter, words), Counter())
+    for own in pairs:
+        total = 0
+        for (before, word), n in own.items():
+            others = every[before, word] - n
+            share = others / max(single[before] - n, 1) if others else 0.4 * max(single[word] - n, 1) / single.total()
+            total += n * np.log10(share)
+        yield own.total(), total / own.total() if own else None
+
+
+@pytest.mark.parametrize("common_words", [1, 20, 1000])
+def test_backoff_scores_equal_plain_counts(spark, monkeypatch, common_words):
+    monkeypatch.setattr(lm_score, "COMMON_WORDS", common_words)
+    texts = ODD + ["a b a b", "a c", "A B", "b c", prose(7, 300), prose(8, 300), prose(7, 300)]
+    found = {r["doc_id"]: r for r in lm_score.backoff_scores(docs_of(spark, texts)).collect()}
+    for i, (n_words, score) in enumerate(plain_backoff_scores(texts)):
+        assert found[i]["n_words"] == n_words
+        assert found[i]["score"] == (None if score is None else pytest.approx(score))
+    assert lm_score.backoff_scores(docs_of(spark, [])).count() == 0
+    twice = lm_score.backoff_scores(docs_of(spark, ["a b"]).union(docs_of(spark, ["a b"]))).collect()
+    assert [(r["n_words"], r["score"]) for r in twice] == [(4, pytest.approx(0))]  # each row is certain, given the other
 
 
 def test_article_text(spark):
