@@ -531,7 +531,8 @@ def vintage_programme_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Whole pipeline ----------------------------------------------------------------
 
-def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 previous_dir: str | None = None) -> DataFrame:
     """Rebuild every table into ``out_dir`` (default: a fresh folder under the
     session's checkpoint folder); returns the row count of each table written."""
-    return rebuild_all(spark, data_dir, out_dir or _run_folder(spark, "rebuild"))
+    return rebuild_all(spark, data_dir, out_dir or _run_folder(spark, "rebuild"), previous_dir)

@@ -5,10 +5,10 @@ hierarchy merges and backfills, identities, checks, then the graph exports.
 Each step writes a Parquet table under ``out_dir`` and later steps read the
 written tables back, so lineage stays short and nothing is computed twice.
 
-Tables partitioned by year (and stage) are written with dynamic partition
-overwrite: a job replaces only the slices present in its output, and Spark
-commits them at the end of the job, so a stop midway leaves the previous
-slices in place and a rerun gives the same tables.
+Every rebuild fills a new folder and leaves earlier ones alone: no slice of an
+older load can remain in its tables, and a stop midway does no harm.  What must
+last longer than one rebuild, the stored dimension rows and the load log, is
+taken over from the folder of the previous one.
 """
 
 from __future__ import annotations
@@ -17,54 +17,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark.operators import (
-    catalog, credits, flows, hierarchy, identity, quality, rollups, steps, vintages,
+    catalog, credits, documents, flows, hierarchy, identity, quality, rollups, steps, vintages,
 )
 from fiscalspark.plans.budget import BudgetModel
 
 
-def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+DIMENSIONS = ("type_budget", "titre", "categorie")
 
 
-def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Rebuild all tables of ``data_dir`` under ``out_dir``; returns row counts."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return _rebuild(spark, data_dir, out_dir.rstrip("/"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str, previous_dir: str | None = None) -> DataFrame:
+    """Rebuild all tables of ``data_dir`` under ``out_dir``; returns row counts.
 
-
-def _rebuild(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    ``out_dir`` must not hold tables yet.  ``previous_dir`` is the folder of an
+    earlier rebuild: its dimension rows win over newly delivered ones, and its
+    load log is continued.
+    """
+    out = out_dir.rstrip("/")
     m = BudgetModel(spark, data_dir)
     read = spark.read.parquet
     written: list[str] = []
 
     def save(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        _write(df, f"{out}/{name}", partition_by)
+        df.write.parquet(f"{out}/{name}", partitionBy=list(partition_by) or None)
         written.append(name)
         return read(f"{out}/{name}")
 
+    def stored(name: str) -> DataFrame | None:
+        return read(f"{previous_dir.rstrip('/')}/{name}") if previous_dir else None
+
     # 1. Yearly hierarchy as delivered, one partition per year.
     missions = save("mission", m.missions, ("annee",))
     programmes = save("programme", m.programmes, ("annee",))
     actions = save("action", m.actions, ("annee",))
     save("ministere", m.ministeres, ("annee",))
-    save("dimensions", catalog.seed_dimensions(m.raw.budget_codes))
+    for kind in DIMENSIONS:
+        codes = m.raw.budget_codes.where(F.col("kind") == kind)
+        save(kind, catalog.seed_dimensions(codes, stored(kind)))
 
-    # 2. Credit facts: quarantine failing files, replace only the slices loaded.
+    # 2. Credit facts; files with findings are set aside as delivered.
     lines = m.lines
-    save("load_findings", credits.load_findings(lines))
+    findings = save("load_findings", credits.load_findings(lines))
+    save("quarantined_lines", m.raw.credit_rows.join(findings, "source_file", "left_semi"))
     kept = save("kept_lines", credits.kept_lines(lines), ("annee", "exercice"))
     facts = kept.select(*credits.FACT_COLUMNS)
     save("donnees_budget", facts, ("annee", "exercice"))
-    save("load_audit", credits.load_audit(m.raw.credit_rows), ("annee", "exercice"))
+    log = (credits.load_audit(m.raw.credit_rows, lines).where("status = 'accepted'")
+           .withColumn("loaded_at", F.current_timestamp()))
+    earlier = stored("load_log")
+    save("load_log", log if earlier is None else earlier.unionByName(log))
 
-    # 3. Documents.
+    # 3. Documents, and how many files of each delivery couldn't be placed.
+    save("document_load_summary", documents.load_summary(m.raw.document_files, m.raw.special_documents))
     register = save("document", m.register, ("annee", "exercice"))
 
     # 4. Hierarchy merges and backfills (staged in their own tables first).
@@ -103,12 +106,12 @@ def _rebuild(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     year_export = flows.year_flow_export(
         mc, pc, ap, flows.mission_flows(pairs, mc), flows.programme_flows(pairs, pc),
         flows.action_flows(pairs, ap), yearly)
-    year_export.write.mode("overwrite").json(f"{out}/year_flow_export")
+    year_export.write.json(f"{out}/year_flow_export")
     written.append("year_flow_export")
     seq = steps.step_sequence(facts)
     smt, spt = steps.step_mission_totals(facts), steps.step_programme_totals(facts)
     labels = steps.mission_labels(smt, missions, seq)
-    steps.step_flow_export(seq, smt, spt, labels).write.mode("overwrite").json(
+    steps.step_flow_export(seq, smt, spt, labels).write.json(
         f"{out}/step_flow_export")
     written.append("step_flow_export")
     save("vintage_records", vintages.vintage_records(m.raw.vintage_cells), ("exercice", "annee"))
