@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fiscalspark.session import written_once
+
 UNIT = "array<struct<start:int,end:int,n_words:int,digest:binary>>"
 RUNS = "array<struct<start:int,end:int,n_words:int>>"
 BREAK = re.compile(r"[.!?]+[ \t]+|\s*\n\s*")
@@ -92,8 +94,10 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     """``(repeat_id, removed array<struct<start, end>>)`` of each document with repeated passages."""
     units = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("unit_id"), F.inline(unit_column(F.col(text_col), min_words)))
-    firsts = (units.groupBy(F.col("digest").alias("seen")).agg(F.min(F.struct("unit_id", "start")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("seen", "first"))
+    # Written first, so that the join can split a digest that very many documents have.
+    firsts = written_once(
+        units.groupBy(F.col("digest").alias("seen")).agg(F.min(F.struct("unit_id", "start")).alias("first"), F.count("*").alias("n"))
+        .where("n > 1").select("seen", "first"))
     later = units.join(firsts, F.col("digest") == F.col("seen")).where(F.struct("unit_id", "start") != F.col("first"))
     runs = later.groupBy(F.col("unit_id").alias("repeat_id")).agg(
         joined_runs(F.array_sort(F.collect_set(F.struct("start", "end", "n_words")))).alias("runs"))
