@@ -23,7 +23,7 @@ def plain_measures(text):
 TEXTS = [
     None, "", " \n\t ", "one", "a b c d e f g h", "a b c d e f g h a b c d e f g h", "x " * 40, "é ü  🙂 # <b> | ** \x0b\x0c\r",
     "same line\nsame line\n\n\nother\nsame line", "\x00 \x1f nul", " ".join(f"w{i % 13}" for i in range(60)),
-    " ".join(f"w{i}" for i in range(3000)) + " " + " ".join(f"w{i}" for i in range(100, 130)),
+    " ".join(f"word{i}" for i in range(3000)) + " " + " ".join(f"word{i}" for i in range(100, 130)),
     " ".join(f"word{i}" for i in range(30)), " ".join(f"WORD{i}!!" for i in range(30)), " ".join(f"word{i} |" for i in range(30)),
 ]
 
@@ -42,7 +42,8 @@ def test_measures_equal_plain_version(spark):
 
 
 def test_good_documents_stay_with_their_columns(spark):
-    docs = spark.createDataFrame(rows(TEXTS) + rows(TEXTS)[-3:], SCHEMA)
+    mostly_digits = (len(TEXTS), " ".join(f"w{i}" for i in range(1000, 1030)), None, None)
+    docs = spark.createDataFrame([*rows(TEXTS), *rows(TEXTS)[-3:], mostly_digits], SCHEMA)
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns
     report = {r["doc_id"] for r in quality.quality_report(docs).collect() if r["kept"]}
