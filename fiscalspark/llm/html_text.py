@@ -1,10 +1,12 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
 Pages of a host share templates, so the element that holds the article has the
-same place in most of them.  Each page proposes the container with the most
-text that isn't links; places are written as paths of tags and classes without
-numbers.  The paths are voted on per host, and every page is then extracted
-again from the winning path.  Pages without that path use their own proposal.
+same place in most of them.  Each page proposes the innermost container that
+still holds nearly all of its text that isn't links, so that an article in
+several parts stays whole; places are written as paths of tags and classes
+without numbers.  The paths are voted on per host, and every page is then
+extracted again from the winning path.  Pages without that path use their own
+proposal.  A heading that stands before the container belongs to the article.
 """
 
 from __future__ import annotations
@@ -37,12 +39,15 @@ ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
                "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: A container holds an article if it has at least this share of the page's text outside links.
+NEARLY_ALL = 0.95
 
 
 class Block(NamedTuple):
     path: str  # of the containers around it
     text: str
     link_chars: int
+    heading: str  # h1, h2 or empty
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -56,7 +61,8 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal links
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                blocks.append(Block(stack[-1][1], text, links))
+                heading = next((tag for tag, _, _ in stack[:-4:-1] if tag in ("h1", "h2")), "")
+                blocks.append(Block(stack[-1][1], text, links, heading))
             parts.clear()
         links = 0
 
@@ -93,27 +99,50 @@ def blocks_of(html: str) -> list[Block]:
                 or tag == "header" and not re.search("article|main", stack[-1][1])
             path = stack[-1][1]
             if tag in CONTAINERS:
-                path += f"/{tag}" + "".join(f".{c}" for c in re.sub(r"[0-9]+", "", marks).split())
+                path += f"/{tag}" + "".join(f".{c}" for c in re.sub(r"[0-9/]+", "", marks).split())
             stack.append((tag, path, beside))
     take_text(end)
     close_block()
     return blocks
 
 
+def own_chars(block: Block) -> int:
+    return max(0, len(block.text) - 2 * block.link_chars)
+
+
 def best_container(blocks: list[Block]) -> tuple[str | None, int]:
-    """The container whose own blocks have the most characters outside links, and that number."""
-    scores: dict[str, int] = {}
+    """The innermost container with nearly all characters outside links, and their number.
+
+    On a page of links only, all characters count.
+    """
+    size = own_chars if any(map(own_chars, blocks)) else lambda block: len(block.text)
+    direct: dict[str, int] = {}
     for block in blocks:
-        scores[block.path] = scores.get(block.path, 0) + max(0, len(block.text) - 2 * block.link_chars)
-    return max(scores.items(), key=lambda item: (item[1], item[0]), default=(None, 0))
+        direct[block.path] = direct.get(block.path, 0) + size(block)
+    scores: dict[str, int] = {}
+    for path, score in direct.items():
+        while True:
+            scores[path] = scores.get(path, 0) + score
+            if not path:
+                break
+            path = path[:path.rindex("/")]
+    holding = [(path, score) for path, score in scores.items() if score >= NEARLY_ALL * scores[""]]
+    return max(holding, key=lambda item: item[0].count("/"), default=(None, 0))
 
 
 def text_within(blocks: list[Block], path: str | None) -> str:
-    """Blocks inside the container at ``path``, or inside the page's own best one if nothing is there."""
-    def inside(container: str | None) -> list[str]:
-        return [] if container is None else [b.text for b in blocks if b.path == container or b.path.startswith(f"{container}/")]
+    """Blocks inside the container at ``path``, or inside the page's own best one if nothing is there.
 
-    return "\n".join(inside(path) or inside(best_container(blocks)[0]))
+    If they have no main heading, those before the container are put first.
+    """
+    def inside(container: str | None) -> list[int]:
+        return [] if container is None else [
+            i for i, b in enumerate(blocks) if b.path == container or b.path.startswith(f"{container}/")]
+
+    found = inside(path) or inside(best_container(blocks)[0])
+    if found and not any(blocks[i].heading == "h1" for i in found):
+        found = [i for i in range(found[0]) if blocks[i].heading and own_chars(blocks[i])] + found
+    return "\n".join(blocks[i].text for i in found)
 
 
 def host_of(url: Column) -> Column:

@@ -166,6 +166,22 @@ def test_article_text(spark):
     assert found[1]["n_chars"] == len(found[1]["text"])
 
 
+def article_texts(spark, bodies):
+    rows = [(i, f"http://h.example/{i}", f"<html>{body}</html>") for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r["text"] for r in html_text.main_text(pages).orderBy("page_id").collect()]
+
+
+def test_article_in_several_containers_stays_whole(spark):
+    a, b, c = (prose(s, 40) for s in (70, 71, 72))
+    split = f"<body><div class=top><a href=x>Home</a></div><main><section id=intro><p>{a}</section><section id=history><p>{b}<p>{c}</section></main></body>"
+    assert article_texts(spark, [split] * 2) == [f"{a}\n{b}\n{c}"] * 2
+    lead = f"<body><div class=page><div class=lead>{a}</div><div class=content><p>{b}<p>{c}</div></div></body>"
+    assert article_texts(spark, [lead]) == [f"{a}\n{b}\n{c}"]
+    heading = f"<body><div class=top><a href=x>Home</a></div><h1>Title</h1><div class=content><p>{a}<p>{b}<p>{c}</div></body>"
+    assert article_texts(spark, [heading]) == [f"Title\n{a}\n{b}\n{c}"]
+
+
 def test_spelling_of_bytes_is_unique():
     assert len(set(byte_bpe.byte_characters())) == 256
     assert hashlib.sha256("".join(byte_bpe.byte_characters()[33:127]).encode()).digest() == hashlib.sha256(bytes(range(33, 127))).digest()
