@@ -12,6 +12,7 @@ proposal.  A heading that stands before the container belongs to the article.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -35,10 +36,14 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 #: Elements that never hold article text.
 ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select", "svg"} | RAW
-#: Words in a class, id or role that mark something beside the article.
+#: Classes, ids and roles that mark something beside the article, alone or with words of place, as in "site-footer".
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
                "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+PLACE_WORDS = {"area", "bar", "block", "bottom", "box", "buttons", "container", "entry", "global", "inner", "item", "items", "links", "list",
+               "main", "page", "post", "posts", "primary", "secondary", "section", "site", "top", "wrap", "wrapper"}
+#: Elements whose classes describe the page or the article itself, as in "has-sidebar" or "comments".
+NEVER_BESIDE = {"article", "body", "html", "main"}
 #: A container holds an article if it has at least this share of the page's text outside links.
 NEARLY_ALL = 0.95
 
@@ -50,6 +55,13 @@ class Block(NamedTuple):
     heading: str  # h1, h2 or empty
 
 
+@lru_cache(1 << 16)
+def marks_aside(marks: str) -> bool:
+    """Whether one of these classes, ids and roles names something beside the article."""
+    names = [set(re.findall("[a-z]+", name)) for name in marks.split()]
+    return any(name & ASIDE_WORDS and name <= ASIDE_WORDS | PLACE_WORDS for name in names)
+
+
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in order, without those beside the article."""
     blocks: list[Block] = []
@@ -95,7 +107,7 @@ def blocks_of(html: str) -> list[Block]:
                 while stack[-1][0] in ("b", "i", "em", "strong", "span", "a", "p") or stack[-1][0] == tag == "li":
                     stack.pop()  # left open by the block before
             marks = " ".join(a or b or c for a, b, c in MARKERS.findall(m[3])).lower() if m[3] else ""
-            beside = stack[-1][2] or tag in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks)) \
+            beside = stack[-1][2] or tag in ASIDE or tag not in NEVER_BESIDE and marks_aside(marks) \
                 or tag == "header" and not re.search("article|main", stack[-1][1])
             path = stack[-1][1]
             if tag in CONTAINERS:

@@ -182,6 +182,14 @@ def test_article_in_several_containers_stays_whole(spark):
     assert article_texts(spark, [heading]) == [f"Title\n{a}\n{b}\n{c}"]
 
 
+def test_classes_that_only_mention_a_sidebar_keep_their_text(spark):
+    text = prose(73, 40)
+    beside = "<div class='site-footer'><p>Foot</div><div id=sidebar-2><p>Side</div><ul class='x comments'><li>Reader says</ul>"
+    for opening in ("<body class='home has-sidebar'><div>", "<body class=sidebar><div>", "<body><div class='content with-sidebar'>",
+                    "<body><article class='comments-open'>", "<body><main id=main class=widget>"):
+        assert article_texts(spark, [f"{opening}<p>{text}{beside}"]) == [text]
+
+
 def test_spelling_of_bytes_is_unique():
     assert len(set(byte_bpe.byte_characters())) == 256
     assert hashlib.sha256("".join(byte_bpe.byte_characters()[33:127]).encode()).digest() == hashlib.sha256(bytes(range(33, 127))).digest()
