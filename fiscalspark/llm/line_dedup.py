@@ -12,6 +12,7 @@ A single common phrase or heading is left alone.
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -20,50 +21,55 @@ from pyspark.sql import functions as F
 
 from fiscalspark.session import written_once
 
-UNIT = "array<struct<start:int,end:int,n_words:int,digest:binary>>"
-RUNS = "array<struct<start:int,end:int,n_words:int>>"
+UNIT = "array<struct<start:int,end:int,line_break:int,starts_line:boolean,n_words:int,digest:binary>>"
+RUNS = "array<struct<start:int,end:int,line_break:int,starts_line:boolean,n_words:int>>"
 BREAK = re.compile(r"[.!?]+[ \t]+|\s*\n\s*")
 
 
-def units_of(text: str, min_words: int) -> list[tuple[int, int, int, bytes]]:
-    """``(start, end, n_words, digest)`` of each sentence whose words, with those after it, reach ``min_words``.
+class Unit(NamedTuple):
+    start: int
+    end: int  # with the white space that follows, so that the next sentence starts there
+    line_break: int  # how much of that is a line break and the space around it
+    starts_line: bool
+    n_words: int
+    digest: bytes
 
-    ``end`` includes the space or, after a whole line, the line break that follows.
-    """
-    spans, start, line_start = [], 0, True
+
+def units_of(text: str, min_words: int) -> list[Unit]:
+    """Each sentence whose words, with those after it, reach ``min_words``."""
+    spans, start, starts_line = [], 0, True
     for m in BREAK.finditer(text):
-        line_end = "\n" in m.group()
-        if m.start() > start or not line_end:
-            spans.append((start, m.end() if line_start or not line_end else m.start(), text[start:m.end()]))
-        start, line_start = m.end(), line_end
+        line_break = m.end() - m.start() if "\n" in m.group() else 0
+        if m.start() > start or not line_break:
+            spans.append((start, m.end(), line_break, starts_line))
+        elif spans:  # a line break after the space that ended the sentence
+            at, _, before, first = spans[-1]
+            spans[-1] = at, m.end(), before + line_break, first
+        start, starts_line = m.end(), line_break > 0
     if start < len(text):
-        spans.append((start, len(text), text[start:]))
-    words = [part.lower().split() for _, _, part in spans]
+        spans.append((start, len(text), 0, starts_line))
+    words = [text[a:b].lower().split() for a, b, _, _ in spans]
     units = []
-    for i, (a, b, _) in enumerate(spans):
+    for i, span in enumerate(spans):
         own, k = list(words[i]), i + 1
         while len(own) < min_words and k < len(spans):
             own += words[k]
             k += 1
         if len(own) >= min_words and words[i]:
-            units.append((a, b, len(words[i]), xxhash.xxh3_128_digest(" ".join(own).encode("utf-8", "surrogatepass"))))
+            units.append(Unit(*span, len(words[i]), xxhash.xxh3_128_digest(" ".join(own).encode("utf-8", "surrogatepass"))))
     return units
 
 
 def unit_column(text: Column, min_words: int) -> Column:
     @F.arrow_udf(UNIT)
     def units(texts: pa.Array) -> pa.Array:
-        offsets, starts, ends, lengths, digests = [0], [], [], [], []
+        offsets, found = [0], []
         for text in texts.to_pylist():
-            for start, end, n_words, digest in units_of(text or "", min_words):
-                starts.append(start)
-                ends.append(end)
-                lengths.append(n_words)
-                digests.append(digest)
-            offsets.append(len(starts))
-        rows = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(lengths, pa.int32()), pa.array(digests, pa.binary())],
-            ["start", "end", "n_words", "digest"])
+            found += units_of(text or "", min_words)
+            offsets.append(len(found))
+        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.binary()]
+        columns = zip(*found) if found else [[]] * len(kinds)
+        rows = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], list(Unit._fields))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
 
     return units(text)
@@ -83,7 +89,8 @@ def joined_runs(spans: Column) -> Column:
     """Ordered spans, with those that follow each other directly made one and their words added."""
     def step(runs: Column, span: Column) -> Column:
         last = F.try_element_at(runs, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), span["end"].alias("end"), (last["n_words"] + span["n_words"]).alias("n_words"))
+        longer = F.struct(last["start"].alias("start"), span["end"].alias("end"), span["line_break"].alias("line_break"),
+                          last["starts_line"].alias("starts_line"), (last["n_words"] + span["n_words"]).alias("n_words"))
         return F.when(last["end"] == span["start"], F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), F.array(longer).cast(RUNS))) \
             .otherwise(F.concat(runs, F.array(span).cast(RUNS)))
 
@@ -100,9 +107,11 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
         .where("n > 1").select("seen", "first"))
     later = units.join(firsts, F.col("digest") == F.col("seen")).where(F.struct("unit_id", "start") != F.col("first"))
     runs = later.groupBy(F.col("unit_id").alias("repeat_id")).agg(
-        joined_runs(F.array_sort(F.collect_set(F.struct("start", "end", "n_words")))).alias("runs"))
-    passages = F.transform(F.filter("runs", lambda r: r["n_words"] >= min_passage_words),
-                           lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end")))
+        joined_runs(F.array_sort(F.collect_set(F.struct("start", "end", "line_break", "starts_line", "n_words")))).alias("runs"))
+    # What remains of a passage's first line keeps the line break at the passage's end.
+    passages = F.transform(
+        F.filter("runs", lambda r: r["n_words"] >= min_passage_words),
+        lambda r: F.struct(r["start"].alias("start"), F.when(r["starts_line"], r["end"]).otherwise(r["end"] - r["line_break"]).alias("end")))
     return runs.select("repeat_id", passages.alias("removed")).where(F.size("removed") > 0)
 
 

@@ -113,6 +113,15 @@ def test_repeated_passage_is_cut_from_later_documents(spark):
     assert rows[1]["text"] == texts[1][:span["start"]] + texts[1][span["end"]:]
 
 
+def test_repeated_lines_of_short_sentences_are_one_passage(spark):
+    lines = [f"{prose(s, 6)}. {prose(s + 10, 5)}.{end}" for s, end in zip(range(80, 86), ["\n", " \n", "\n\n", "\r\n", "\n", "\n"])]
+    passage = "".join(lines)
+    last = f"{prose(96, 12)}.\n"
+    texts = [passage + last + prose(97, 30), f"Own line.\n{passage}{last}Own end of it all.", f"Own start. {passage}{last}Own end of it all."]
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated(docs_of(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "Own line.\nOwn end of it all.", 2: "Own start. \nOwn end of it all."}
+
+
 def test_nearest_vectors_against_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(600, 8))
     points[100:200] = points[100]
