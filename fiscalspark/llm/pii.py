@@ -79,8 +79,9 @@ KINDS = (
          passes_mod_97, 0.9),
     Kind("local_phone", r"(?<![0-9+.)-])(?<![0-9+] )\(?0[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,4}){2,4}+(?![0-9])", r"0[0-9]",
          lambda m: F.length(_digits(m)).between(9, 11), 0.2, r"(?i)\b(?:phone|mobile|call|tel|tél|téléphone|telefon|teléfono|fax)\b"),
-    Kind("secret", r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{20,}+", r"(?i)token|secret|passw|key",
-         lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), 0.2, r"(?i)(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\W*$"),
+    Kind("secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+(?:={1,2}+(?![A-Za-z0-9_/+-]))?", r"(?i)token|secret|passw|key",
+         lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), 0.2,
+         r"(?i)(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)(?:\W*|[A-Za-z0-9_-]*[\"']?\s*[=:]\W*)$"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"

@@ -60,6 +60,20 @@ def test_checksums_and_context_confirm_other_kinds(spark):
     assert kinds(spark, 'token = "f3ef4d6b2755a36d7d9c2aa1"') == ["secret"]
     assert kinds(spark, "the token ring; commit f3ef4d6b2755a36d7d9c2aa1") == []
 
+def found(spark, texts):
+    """The marked parts of each text, with their kinds."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["spans"]]
+            for r in pii.find_personal_data(docs).orderBy("doc_id").collect()]
+
+
+def test_secrets_directly_after_their_names(spark):
+    value = "f3ef4d6b2755a36d7d9c2aa1"
+    names = ["api_key=", "run --token=", "SECRET_KEY: ", "AWS_SECRET_ACCESS_KEY=", "GITHUB_TOKEN_FOR_BUILD_2=", "?access_token="]
+    assert found(spark, [f"{name}{value} and so on" for name in names]) == [[("secret", value)]] * len(names)
+    assert found(spark, [f"password={value}==", f"token ring, commit={value}"]) == [[("secret", f"{value}==")], []]
+
+
 
 def test_masking_keeps_all_else(spark):
     rows = [(1, "é a@b.cd, call +1 (017) 555-7713!", "s", 1), (2, None, None, None), (3, "plain", "s", 2), (3, "plain", "s", 2), (4, "", "", 3)]
