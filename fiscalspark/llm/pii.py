@@ -66,6 +66,17 @@ def _no_check(match: Column) -> Column:
     return F.lit(True)
 
 
+#: Characters of an account number by country, of the registry and of those who use the form without being in it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "(?:" + "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                        for length, countries in IBAN_LENGTHS.items()) + ")"
+
+
 #: In the order in which spans that start together are listed.  Repetitions are possessive (++), so that
 #: long runs of matching characters take linear time.
 KINDS = (
@@ -75,8 +86,7 @@ KINDS = (
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", r"[0-9][ -]?[0-9][ -]?[0-9]",
          passes_luhn, 0.8),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
-         passes_mod_97, 0.9),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}}){IBAN}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", passes_mod_97, 0.9),
     Kind("local_phone", r"(?<![0-9+.)-])(?<![0-9+] )\(?0[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,4}){2,4}+(?![0-9])", r"0[0-9]",
          lambda m: F.length(_digits(m)).between(9, 11), 0.2, r"(?i)\b(?:phone|mobile|call|tel|tél|téléphone|telefon|teléfono|fax)\b"),
     Kind("secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+(?:={1,2}+(?![A-Za-z0-9_/+-]))?", r"(?i)token|secret|passw|key",

@@ -74,6 +74,13 @@ def test_secrets_directly_after_their_names(spark):
     assert found(spark, [f"password={value}==", f"token ring, commit={value}"]) == [[("secret", f"{value}==")], []]
 
 
+def test_account_numbers_end_at_the_length_of_their_country(spark):
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000",
+                   "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    for after in (" BIC KREDBEBB", " 2024 12"):
+        assert found(spark, [f"IBAN {number}{after}" for number in numbers]) == [[("iban", number)] for number in numbers]
+
+
 
 def test_masking_keeps_all_else(spark):
     rows = [(1, "é a@b.cd, call +1 (017) 555-7713!", "s", 1), (2, None, None, None), (3, "plain", "s", 2), (3, "plain", "s", 2), (4, "", "", 3)]
