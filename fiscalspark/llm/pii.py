@@ -101,26 +101,36 @@ def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
     """Spans of one kind, from left to right, positions in code points.
 
     The parts between matches and the matches themselves alternate, so their
-    lengths add up to the positions, and the end of each part is the context.
+    lengths add up to the positions.  The context of a match is the text before
+    it, earlier matches included.  After a span that counts thanks to a telling
+    word, this word stands for the text up to there, so that it serves a whole list.
     """
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(part["match"])
-        score = F.lit(kind.score)
-        if kind.context:
-            score = score + F.when(F.right(part["before"], F.lit(CONTEXT_CHARS)).rlike(kind.context), CONTEXT_GAIN).otherwise(0.0)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
-                        score.alias("score"))
-        good = kind.valid(part["match"]) & (score >= THRESHOLD)
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span).cast(SPAN)))
-                        .otherwise(state["found"]).alias("found"))
+
+        def next_state(context: Column | None, word: Column | None) -> Column:
+            score = F.lit(kind.score) if word is None else F.lit(kind.score) + F.when(word != "", CONTEXT_GAIN).otherwise(0.0)
+            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
+                            score.alias("score"))
+            good = kind.valid(part["match"]) & (score >= THRESHOLD)
+            return bind(good, lambda g: F.struct(
+                end.alias("at"),
+                (F.lit("") if word is None else F.when(g, F.concat(word, F.lit(" "))).otherwise(
+                    F.right(F.concat(context, part["match"]), F.lit(CONTEXT_CHARS)))).alias("context"),
+                F.when(g, F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found")))
+
+        if not kind.context:
+            return next_state(None, None)
+        return bind(F.right(F.concat(state["context"], part["before"]), F.lit(CONTEXT_CHARS)),
+                    lambda context: bind(F.regexp_extract(context, kind.context, 0), lambda word: next_state(context, word)))
 
     none = F.array().cast(SPAN)
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     parts = F.zip_with(F.split(text, kind.pattern, -1), matches,
                        lambda before, match: F.struct(before.alias("before"), match.alias("match")))
     found = F.aggregate(F.filter(parts, lambda p: p["match"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
+                        F.struct(F.lit(0).alias("at"), F.lit("").alias("context"), none.alias("found")), step, lambda state: state["found"])
     return F.when(text.rlike(kind.hint), found).otherwise(none)
 
 

@@ -81,6 +81,14 @@ def test_account_numbers_end_at_the_length_of_their_country(spark):
         assert found(spark, [f"IBAN {number}{after}" for number in numbers]) == [[("iban", number)] for number in numbers]
 
 
+def test_one_telling_word_serves_a_list(spark):
+    numbers = [f"01 23 45 67 {n}" for n in range(80, 90)]
+    values = [f"f3ef4d6b2755a36d7d9c2aa{n}" for n in range(3)]
+    texts = ["phone " + " or ".join(numbers), f"phone {numbers[0]}. " + "Much later, " * 4 + f"part number {numbers[1]}", "tokens: " + ", ".join(values)]
+    assert found(spark, texts) == [
+        [("local_phone", n) for n in numbers], [("local_phone", numbers[0])], [("secret", v) for v in values]]
+
+
 
 def test_masking_keeps_all_else(spark):
     rows = [(1, "é a@b.cd, call +1 (017) 555-7713!", "s", 1), (2, None, None, None), (3, "plain", "s", 2), (3, "plain", "s", 2), (4, "", "", 3)]
