@@ -7,8 +7,8 @@ times a fixed factor.
 
 Documents are exploded into distinct pairs with their counts, which are
 partitioned by hash, given the count of their pair in the whole corpus, and
-summed again per document.  A pair is two 32-bit word digests in one long;
-words that share a digest share their counts.
+summed again per document.  Words are compared by 64-bit digests, and pairs by
+those of both words, so that words practically never share their counts.
 """
 
 from __future__ import annotations
@@ -27,43 +27,42 @@ from fiscalspark.session import written_once
 BACKOFF = 0.4
 #: A word is common if it is at least one in this many words, so there can't be more common words than this.
 COMMON_WORDS = 1000
-COUNTS = "array<struct<item:bigint,own:int>>"
+WORD_COUNTS = "array<struct<word:bigint,own:int>>"
+PAIR_COUNTS = "array<struct<first:bigint,second:bigint,own:int>>"
 
 
 @lru_cache(1 << 20)
 def word_digest(word: bytes) -> int:
-    return xxhash.xxh32_intdigest(word)
+    return xxhash.xxh64_intdigest(word)
 
 
 def digests_of(text: str | None) -> np.ndarray:
     """Digests of the words of a text, after that of the empty word, which marks the beginning."""
     words = (text or "").lower().encode("utf-8", "surrogatepass").split()
-    return np.fromiter(map(word_digest, [b"", *words]), np.int64, len(words) + 1)
+    return np.fromiter(map(word_digest, [b"", *words]), np.uint64, len(words) + 1).view(np.int64)
 
 
-def counted(items: list[np.ndarray]) -> pa.Array:
-    """The distinct items of each array, with their counts."""
-    found = [np.unique(i, return_counts=True) for i in items]
-    rows = pa.StructArray.from_arrays([pa.array(np.concatenate([i for i, _ in found] or [[]]), pa.int64()),
-                                       pa.array(np.concatenate([n for _, n in found] or [[]]), pa.int32())], ["item", "own"])
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(i) for i, _ in found)]), pa.int32()), rows)
+def listed(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
+    """Per text a list of structs, from its columns; the last one holds the counts."""
+    columns = [np.concatenate(c) for c in zip(*rows)] or [[]] * len(names)
+    kinds = [pa.int64()] * (len(names) - 1) + [pa.int32()]
+    structs = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32()), structs)
 
 
 def word_counts(texts: pa.Array) -> pa.Array:
-    return counted([digests_of(text.as_py()) for text in texts])
+    return listed([np.unique(digests_of(text.as_py()), return_counts=True) for text in texts], ["word", "own"])
 
 
-def pair_counts(texts: pa.Array) -> pa.Array:
-    digests = [digests_of(text.as_py()) for text in texts]
-    return counted([d[:-1] << 32 | d[1:] for d in digests])
-
+def distinct_pairs(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, second words and counts of the distinct pairs of neighbours."""
+    words, places = np.unique(digests, return_inverse=True)
+    pairs, counts = np.unique(places[:-1] * len(words) + places[1:], return_counts=True)
+    return words[pairs // len(words)], words[pairs % len(words)], counts
 
-def first_word(pair: Column) -> Column:
-    return F.shiftrightunsigned(pair, 32)
 
-
-def second_word(pair: Column) -> Column:
-    return pair.bitwiseAND(F.lit(0xFFFFFFFF))
+def pair_counts(texts: pa.Array) -> pa.Array:
+    return listed([distinct_pairs(digests_of(text.as_py())) for text in texts], ["first", "second", "own"])
 
 
 def with_corpus_count(pairs: DataFrame, common: list[int]) -> DataFrame:
@@ -72,11 +71,12 @@ def with_corpus_count(pairs: DataFrame, common: list[int]) -> DataFrame:
     Pairs of two common words may be in every document.  They are few, so
     their counts are broadcast; all others are counted where they meet.
     """
-    both = first_word(F.col("item")).isin(common) & second_word(F.col("item")).isin(common)
+    both = F.col("first").isin(common) & F.col("second").isin(common)
     frequent = pairs.where(both)
-    counts = frequent.groupBy(F.col("item").alias("known")).agg(F.sum("own").alias("n"))
-    rest = pairs.where(~both).withColumn("n", F.sum("own").over(Window.partitionBy("item")))
-    return frequent.join(F.broadcast(counts), F.col("item") == F.col("known")).select(*pairs.columns, "n").union(rest)
+    counts = frequent.groupBy(F.col("first").alias("known_first"), F.col("second").alias("known_second")).agg(F.sum("own").alias("n"))
+    rest = pairs.where(~both).withColumn("n", F.sum("own").over(Window.partitionBy("first", "second")))
+    known = (F.col("first") == F.col("known_first")) & (F.col("second") == F.col("known_second"))
+    return frequent.join(F.broadcast(counts), known).select(*pairs.columns, "n").union(rest)
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,14 +87,14 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as one document.  A null or empty text has no words and a null score.  A
     word that occurs nowhere else counts as if it had occurred once.
     """
-    words = written_once(docs.select(F.inline(F.arrow_udf(word_counts, COUNTS)(text_col))).groupBy(F.col("item").alias("digest")).agg(F.sum("own").alias("n_digest")))
+    words = written_once(docs.select(F.inline(F.arrow_udf(word_counts, WORD_COUNTS)(text_col))).groupBy(F.col("word").alias("digest")).agg(F.sum("own").alias("n_digest")))
     total = words.agg(F.sum("n_digest")).first()[0] or 1
     common = [r["digest"] for r in words.where(F.col("n_digest") * COMMON_WORDS >= total).collect()]
 
-    pairs = docs.select(F.col(id_col).cast("long").alias("scored_id"), F.inline(F.arrow_udf(pair_counts, COUNTS)(text_col)))
+    pairs = docs.select(F.col(id_col).cast("long").alias("scored_id"), F.inline(F.arrow_udf(pair_counts, PAIR_COUNTS)(text_col)))
     others = F.col("n") - F.col("own")
     looked_up = with_corpus_count(pairs, common).select(
-        "scored_id", "own", others.alias("others"), F.when(others > 0, first_word(F.col("item"))).otherwise(second_word(F.col("item"))).alias("single"))
+        "scored_id", "own", others.alias("others"), F.when(others > 0, F.col("first")).otherwise(F.col("second")).alias("single"))
     # The pair's own occurrences are taken off the single word's count as well.
     n_single = F.greatest(F.col("n_digest") - F.col("own"), F.lit(1))
     share = F.when(F.col("others") > 0, F.col("others") / n_single).otherwise(BACKOFF * n_single / total)

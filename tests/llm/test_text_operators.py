@@ -164,6 +164,17 @@ def test_backoff_scores_equal_plain_counts(spark, monkeypatch, common_words):
     assert [(r["n_words"], r["score"]) for r in twice] == [(4, pytest.approx(0))]  # each row is certain, given the other
 
 
+def test_words_of_equal_short_digest_are_counted_apart(spark):
+    seen = {}
+    for word in map("w{}".format, range(1_000_000)):
+        other = seen.setdefault(xxhash.xxh32_intdigest(word), word)
+        if other != word:
+            break
+    texts = [f"a {word}", f"a {other} b {other}", f"b {other} a c"]
+    found = {r["doc_id"]: r["score"] for r in lm_score.backoff_scores(docs_of(spark, texts)).collect()}
+    assert [found[i] for i in range(3)] == [pytest.approx(score) for _, score in plain_backoff_scores(texts)]
+
+
 def test_article_text(spark):
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href=x>Menu</a></nav><div class='content'>"
             "<h1>Head &amp; line</h1><p>First  <b>bo</b>ld\n text.<p>Second.</div><div class='comments'><p>Reader says</p></div>"
