@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import ann, byte_bpe, html_text, line_dedup, lm_score, packing, pii, quality, simhash, token_counts
+from fiscalspark.llm import ann, byte_bpe, html_text, line_dedup, lm_score, packing, pii, quality, simhash, token_counts, vector_codes
+from fiscalspark.session import written_once
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +86,13 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def typicality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical each document's word pairs are of all other documents."""
     return lm_score.backoff_scores(_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 8-byte code for every vector, with its error and that of all vectors of its label."""
+    codes, codebooks = vector_codes.vector_codes(_table(spark, data_dir, "embeddings"))
+    codes = written_once(codes)
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.digest_of(codebooks)).alias("codebooks_sha256"))
