@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import ann, byte_bpe, html_text, line_dedup, lm_score, packing, pii, quality, simhash, token_counts, vector_codes
+from fiscalspark.llm import ann, byte_bpe, common_lines, html_text, line_dedup, lm_score, packing, pii, quality, simhash, token_counts, vector_codes
 from fiscalspark.session import written_once
 
 
@@ -96,3 +96,13 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(vector_codes.digest_of(codebooks)).alias("codebooks_sha256"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the lines that ten or more documents have, as counts and a digest of what stays."""
+    docs = _table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    numbered = docs.select("doc_id", text.alias("text"), (breaks + 1).cast("long").alias("n_lines"))
+    return common_lines.remove_common_lines(numbered, min_docs=10, dropped_col="n_dropped").select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
