@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark.operators import (
-    catalog, corpus, credits, documents, flows, hierarchy, identity, quality, rollups,
+    catalog, configured, corpus, credits, documents, flows, hierarchy, identity, quality, rollups,
     staffing, steps, vintages,
 )
+from fiscalspark.plans import loads
 from fiscalspark.plans.budget import BudgetModel
 from fiscalspark.plans.rebuild import full_rebuild as rebuild_all
 from fiscalspark.session import use_checkpoint_folder
+from fiscalspark.sources import delivered_files
 from fiscalspark.streaming import arrivals as arrivals_stream
 from fiscalspark.streaming import facts_stream as facts_stream_job
 
@@ -72,6 +74,34 @@ def prefer_text_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.prefer_text_deliveries(_model(spark, data_dir).raw.credit_rows)
 
 
+def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered file fits each spec, and which specs have none or several."""
+    raw = _model(spark, data_dir).raw
+    return delivered_files.source_manifest(raw.read("delivery_specs"), raw.read("credit_files"))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the delivered text files, as text cells."""
+    return delivered_files.csv_scan(_model(spark, data_dir).raw.read("credit_files"))
+
+
+def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered text files that can't be read, and why."""
+    return delivered_files.unreadable_files(_model(spark, data_dir).raw.read("credit_files"))
+
+
+def configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of all delivered files, typed by the spec of their delivery and stored by service, year and stage."""
+    raw = _model(spark, data_dir).raw
+    store = loads.load_configured(spark, raw.read("delivery_specs"), raw.read("credit_files"), _run_folder(spark, "configured-load"))
+    return store.rows().select("spec_id", "row_no", "file_id", "annee", "exercice", *configured.TARGETS)
+
+
+def replace_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every year and stage of the stored facts holds after each delivery is loaded."""
+    return loads.replay_deliveries(spark, _model(spark, data_dir).raw.credit_rows, _run_folder(spark, "stored-facts"))
+
+
 def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit lines as a stream, whether they lie in one file or in a folder of part files."""
     path = f"{data_dir}/credit_rows.parquet"
