@@ -5,30 +5,29 @@ after another scores the share of the first word's occurrences that continue
 this way.  A pair that no other document has backs off to the word's own share,
 times a fixed factor.
 
-Documents are exploded into distinct pairs with their counts, which are
-partitioned by hash, given the count of their pair in the whole corpus, and
-summed again per document.  Words are compared by 64-bit digests, and pairs by
-those of both words, so that words practically never share their counts.
+Documents are dealt to blocks of bounded size.  Each block counts its words and
+pairs, and these counts, partitioned by hash, are summed over all blocks and
+joined to the blocks again, where the documents are scored.  So a word moves
+once per block, not once per document, and one that every document has is as
+cheap as any other.  Words and pairs are compared by 64-bit digests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fiscalspark.session import written_once
-
 BACKOFF = 0.4
-#: A word is common if it is at least one in this many words, so there can't be more common words than this.
-COMMON_WORDS = 1000
-WORD_COUNTS = "array<struct<word:bigint,own:int>>"
-PAIR_COUNTS = "array<struct<first:bigint,second:bigint,own:int>>"
+BLOCK_BYTES = 32_000_000
+#: Stands for all words together in the table of counts.
+EVERY_WORD = np.int64(0)
 
 
 @lru_cache(1 << 20)
@@ -39,44 +38,50 @@ def word_digest(word: bytes) -> int:
 def digests_of(text: str | None) -> np.ndarray:
     """Digests of the words of a text, after that of the empty word, which marks the beginning."""
     words = (text or "").lower().encode("utf-8", "surrogatepass").split()
-    return np.fromiter(map(word_digest, [b"", *words]), np.uint64, len(words) + 1).view(np.int64)
-
-
-def listed(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
-    """Per text a list of structs, from its columns; the last one holds the counts."""
-    columns = [np.concatenate(c) for c in zip(*rows)] or [[]] * len(names)
-    kinds = [pa.int64()] * (len(names) - 1) + [pa.int32()]
-    structs = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32()), structs)
-
-
-def word_counts(texts: pa.Array) -> pa.Array:
-    return listed([np.unique(digests_of(text.as_py()), return_counts=True) for text in texts], ["word", "own"])
-
-
-def distinct_pairs(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words, second words and counts of the distinct pairs of neighbours."""
-    words, places = np.unique(digests, return_inverse=True)
-    pairs, counts = np.unique(places[:-1] * len(words) + places[1:], return_counts=True)
-    return words[pairs // len(words)], words[pairs % len(words)], counts
-
-
-def pair_counts(texts: pa.Array) -> pa.Array:
-    return listed([distinct_pairs(digests_of(text.as_py())) for text in texts], ["first", "second", "own"])
-
-
-def with_corpus_count(pairs: DataFrame, common: list[int]) -> DataFrame:
-    """``pairs`` with ``n``, the count of each pair in all documents.
-
-    Pairs of two common words may be in every document.  They are few, so
-    their counts are broadcast; all others are counted where they meet.
-    """
-    both = F.col("first").isin(common) & F.col("second").isin(common)
-    frequent = pairs.where(both)
-    counts = frequent.groupBy(F.col("first").alias("known_first"), F.col("second").alias("known_second")).agg(F.sum("own").alias("n"))
-    rest = pairs.where(~both).withColumn("n", F.sum("own").over(Window.partitionBy("first", "second")))
-    known = (F.col("first") == F.col("known_first")) & (F.col("second") == F.col("known_second"))
-    return frequent.join(F.broadcast(counts), known).select(*pairs.columns, "n").union(rest)
+    return np.fromiter(map(word_digest, [b"", *words]), np.uint64, len(words) + 1)
+
+
+def pairs_of(digests: np.ndarray) -> np.ndarray:
+    """Digests of each word and the next one together."""
+    return digests[:-1] * np.uint64(0x9E3779B97F4A7C15) + digests[1:]
+
+
+def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(block, gram, own)``: how often each word and pair is in one block."""
+    words = []
+    for batch in batches:
+        words += [digests_of(text.as_py()) for text in batch["text"]]
+    block = batch["block"][0].as_py()
+    n = sum(map(len, words))
+    yield pa.RecordBatch.from_pydict({"block": [block], "gram": [EVERY_WORD], "own": [n]})
+    for grams in (np.concatenate(words), np.concatenate([pairs_of(w) for w in words])):
+        found, counts = np.unique(grams.view(np.int64), return_counts=True)
+        for at in range(0, len(found), 100_000):
+            part = slice(at, at + 100_000)
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(found[part]), block), "gram": found[part], "own": counts[part]})
+
+
+def score_block(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    """``(doc_id, n_words, total)`` of each document of a block, given the corpus counts of all its words and pairs."""
+    known, n_known = counts["gram"].to_numpy(), counts["n"].to_numpy()
+    order = np.argsort(known)
+    known, n_known = known[order], n_known[order]
+
+    def corpus_count(grams: np.ndarray) -> np.ndarray:
+        return n_known[np.searchsorted(known, grams.view(np.int64))]
+
+    every = n_known[np.searchsorted(known, EVERY_WORD)]
+    lengths, totals = [], []
+    for text in texts["text"]:
+        words = digests_of(text.as_py())
+        pairs, at, own = np.unique(pairs_of(words), return_index=True, return_counts=True)
+        others = corpus_count(pairs) - own
+        # The pair's own occurrences are taken off the single word's count as well.
+        single = np.maximum(corpus_count(words[np.where(others > 0, at, at + 1)]) - own, 1)
+        share = np.where(others > 0, others / single, BACKOFF * single / every)
+        lengths.append(len(words) - 1)
+        totals.append(float((own * np.log10(share)).sum()))
+    return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(lengths, pa.int64()), "total": pa.array(totals, pa.float64())})
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,19 +92,11 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as one document.  A null or empty text has no words and a null score.  A
     word that occurs nowhere else counts as if it had occurred once.
     """
-    words = written_once(docs.select(F.inline(F.arrow_udf(word_counts, WORD_COUNTS)(text_col))).groupBy(F.col("word").alias("digest")).agg(F.sum("own").alias("n_digest")))
-    total = words.agg(F.sum("n_digest")).first()[0] or 1
-    common = [r["digest"] for r in words.where(F.col("n_digest") * COMMON_WORDS >= total).collect()]
-
-    pairs = docs.select(F.col(id_col).cast("long").alias("scored_id"), F.inline(F.arrow_udf(pair_counts, PAIR_COUNTS)(text_col)))
-    others = F.col("n") - F.col("own")
-    looked_up = with_corpus_count(pairs, common).select(
-        "scored_id", "own", others.alias("others"), F.when(others > 0, F.col("first")).otherwise(F.col("second")).alias("single"))
-    # The pair's own occurrences are taken off the single word's count as well.
-    n_single = F.greatest(F.col("n_digest") - F.col("own"), F.lit(1))
-    share = F.when(F.col("others") > 0, F.col("others") / n_single).otherwise(BACKOFF * n_single / total)
-    scored = (looked_up.join(words, F.col("single") == F.col("digest"))
-              .groupBy("scored_id").agg(F.sum("own").alias("n"), F.sum(F.col("own") * F.log10(share)).alias("s")))
-    none = docs.select(F.col(id_col).cast("long").alias("scored_id"), F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("s"))
-    return scored.union(none).groupBy(F.col("scored_id").alias("doc_id")).agg(
-        F.sum("n").alias("n_words"), F.sum("s").alias("total")).select("doc_id", "n_words", (F.col("total") / F.col("n_words")).alias("score"))
+    blocks = (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BLOCK_BYTES + 1
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"))
+    counts = texts.groupBy("block").applyInArrow(count_block, "block long, gram long, own long")
+    summed = counts.select("block", "gram", F.sum("own").over(Window.partitionBy("gram")).alias("n"))
+    scored = texts.groupBy("block").cogroup(summed.groupBy("block")).applyInArrow(score_block, "doc_id long, n_words long, total double")
+    return scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")).select(
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

@@ -151,9 +151,9 @@ def plain_backoff_scores(texts):
         yield own.total(), total / own.total() if own else None
 
 
-@pytest.mark.parametrize("common_words", [1, 20, 1000])
-def test_backoff_scores_equal_plain_counts(spark, monkeypatch, common_words):
-    monkeypatch.setattr(lm_score, "COMMON_WORDS", common_words)
+@pytest.mark.parametrize("block_bytes", [500, 5_000, 32_000_000])
+def test_backoff_scores_equal_plain_counts(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", block_bytes)
     texts = ODD + ["a b a b", "a c", "A B", "b c", prose(7, 300), prose(8, 300), prose(7, 300)]
     found = {r["doc_id"]: r for r in lm_score.backoff_scores(docs_of(spark, texts)).collect()}
     for i, (n_words, score) in enumerate(plain_backoff_scores(texts)):
