@@ -50,6 +50,16 @@ def read_block(texts: Iterator[pa.Scalar]) -> Block:
     return Block(grams, counts, places[1:len(words) + 1], places[len(words) + 1:], sizes)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned integers in as few bytes as the largest needs, after the number of these bytes."""
+    small = numbers.astype(np.min_scalar_type(int(numbers.max())))
+    return bytes([small.itemsize]) + small.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
 def count_block(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(block, part, grams, counts)``: the words and pairs of a block and their counts, for each part of the table.
 
@@ -61,22 +71,23 @@ def count_block(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for part, (start, end) in enumerate(zip(edges, [*edges[1:], len(block.grams)])):
         if end > start:
             yield pa.RecordBatch.from_pydict({"block": batches[0]["block"][:1], "part": [part], "grams": [block.grams[start:end].tobytes()],
-                                              "counts": [block.counts[start:end].tobytes()]})
+                                              "counts": [packed(block.counts[start:end])]})
 
 
 def add_up(table: pa.Table) -> pa.Table:
     """``(block, part, counts)``: for each block, the counts of its words and pairs in all blocks."""
-    grams, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("grams", "counts"))
+    grams = np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint64)
+    counts = np.concatenate([unpacked(x) for x in table["counts"].to_pylist()])
     _, places = np.unique(grams, return_inverse=True)
     sums = np.bincount(places, weights=counts).astype(np.int64)[places]
     ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["grams"]])
-    return pa.table({"block": table["block"], "part": table["part"], "counts": [x.tobytes() for x in np.split(sums, ends[:-1])]})
+    return pa.table({"block": table["block"], "part": table["part"], "counts": [packed(x) for x in np.split(sums, ends[:-1])]})
 
 
 def score_block(texts: pa.Table, table: pa.Table) -> pa.Table:
     """``(doc_id, n_words, total)`` of each document of a block, given the sums for its words and pairs."""
     block = read_block(texts["text"])
-    corpus = np.frombuffer(b"".join(table.sort_by("part")["counts"].to_pylist()), np.int64)
+    corpus = np.concatenate([unpacked(x) for x in table.sort_by("part")["counts"].to_pylist()])
     doc = np.repeat(np.arange(len(block.sizes)), block.sizes)
     last = np.cumsum(block.sizes) - 1
     inside = np.delete(np.arange(len(doc)), last)  # where a pair begins
