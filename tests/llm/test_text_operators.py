@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -210,6 +211,53 @@ def test_classes_that_only_mention_a_sidebar_keep_their_text(spark):
         assert article_texts(spark, [f"{opening}<p>{text}{beside}"]) == [text]
 
 
+def test_article_inside_a_form_but_not_its_controls(spark):
+    a, b = prose(74, 40), prose(75, 30)
+    page = f"<body><form id=aspnetForm><select><option>One</select><label>Search</label><input value=x><div><p>{a}<p>{b}</div><button>Go</button></form></body>"
+    search = f"<body><form><p>Find something</p></form><div><p>{a}<p>{b}</div></body>"
+    assert article_texts(spark, [page, search]) == [f"{a}\n{b}"] * 2
+
+
+def test_short_last_part_in_another_container_is_kept(spark):
+    a, b = prose(76, 200), prose(77, 6)
+    page = f"<body><div class=top><a href=x>Home</a></div><div class=one><p>{a}</div><div class=two><p>{b}</div>"
+    assert article_texts(spark, [page]) == [f"{a}\n{b}"]
+
+
+def test_text_that_other_pages_repeat_is_left_out(spark):
+    texts = [prose(s, 50) for s in range(300, 304)]
+    pages = [f"<body><div class=a><p>{t}</div><div class=b><p>Made by the people of this place.</div>" for t in texts]
+    assert article_texts(spark, pages) == texts
+
+
+def test_title_in_the_header_of_a_post(spark):
+    text = prose(78, 40)
+    page = f"<body><header><p>Site</p></header><div class='post'><header><h1>Title</h1></header><p>{text}</div>"
+    assert article_texts(spark, [page]) == [f"Title\n{text}"]
+
+
+@pytest.mark.parametrize("name", ["comment-thread", "reader-comments", "ad-slot", "newsletter-signup", "site-footer", "commentList"])
+def test_names_of_things_beside_the_article(spark, name):
+    text = prose(79, 40)
+    assert article_texts(spark, [f"<body><div class=page><p>{text}</p><div class='{name}'><p>{prose(80, 60)}</div></div>"]) == [text]
+
+
+def test_tags_end_as_in_browsers(spark):
+    text = prose(81, 20)
+    pages = [f"<body><p><img alt=\"a 5\" screen\">{text}", f"<body><p><a title='x > y' rel = \"a>b\">{text}</a> and so on", f"<!--><body><p>{text}<!-- open <p>no", f"<p>{text}<b x='"]
+    assert article_texts(spark, pages) == [text, f"{text} and so on", text, text]
+
+
+@pytest.mark.parametrize("bad", ['<a "', "<a x='", "<!", "<a ", "<div>", "</b>", "<script></script", "<div class=x></p>", "&", "<p><b>"])
+def test_time_grows_with_the_length_of_the_page(bad):
+    def seconds(n):
+        start = time.process_time()
+        html_text.text_within(html_text.blocks_of(bad * n), None)
+        return time.process_time() - start
+
+    assert seconds(200_000) < 10 * seconds(50_000) + 0.5
+
+
 def test_spelling_of_bytes_is_unique():
     assert len(set(byte_bpe.byte_characters())) == 256
     assert hashlib.sha256("".join(byte_bpe.byte_characters()[33:127]).encode()).digest() == hashlib.sha256(bytes(range(33, 127))).digest()
