@@ -50,8 +50,7 @@ def credit_load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per delivered credit file."""
-    m = _shared_model(spark, data_dir)
-    return credits.load_audit(m.raw.credit_rows, m.shared(m.lines))
+    return credits.load_audit(_model(spark, data_dir).raw.credit_rows)
 
 
 def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +179,7 @@ def hierarchy_backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _shared_model(spark, data_dir)
     upserted = hierarchy.upsert_programmes(m.programmes, m.credit_extract)
     return hierarchy.backfilled_programmes(
-        upserted, hierarchy.from_facts(m.facts, m.missions, m.programmes, m.actions),
+        upserted, hierarchy.from_facts(m.first_lines, m.missions, m.programmes, m.actions),
         hierarchy.from_documents(m.register, m.missions, m.programmes))
 
 
@@ -255,19 +254,19 @@ def search_corpus(spark: SparkSession, data_dir: str, q: str = "") -> DataFrame:
 
 def document_amount_links(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _shared_model(spark, data_dir)
-    return corpus.document_amount_links(m.register, m.facts)
+    return corpus.document_amount_links(m.register, m.summed)
 
 
 # Checks ---------------------------------------------------------------------
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return quality.orphan_facts(m.facts, m.programmes)
+    return quality.orphan_facts(m.summed, m.programmes)
 
 
 def programmes_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return quality.programmes_without_facts(m.programmes, m.facts)
+    return quality.programmes_without_facts(m.programmes, m.summed)
 
 
 def orphan_programme_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,9 +286,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _shared_model(spark, data_dir)
-    years = (m.facts.select("annee")
+    years = (m.summed.select("annee")
              .unionByName(m.raw.nomenclature_rows.select(F.col("annee").cast("int"))).distinct())
-    return quality.validation_stats(years, m.facts, m.programmes, m.missions, m.actions, m.register)
+    return quality.validation_stats(years, m.summed, m.programmes, m.missions, m.actions, m.register)
 
 
 def code_convention_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,12 +300,12 @@ def code_convention_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_by_mission(spark: SparkSession, data_dir: str, exercice: str | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return rollups.budget_by_mission(m.facts, m.missions, exercice)
+    return rollups.budget_by_mission(m.summed, m.missions, exercice)
 
 
 def budget_by_programme(spark: SparkSession, data_dir: str, mission_code: str | None = None) -> DataFrame:
     m = _model(spark, data_dir)
-    return rollups.budget_by_programme(m.facts, m.programmes, mission_code)
+    return rollups.budget_by_programme(m.summed, m.programmes, mission_code)
 
 
 def budget_by_titre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +327,7 @@ def year_stats(spark: SparkSession, data_dir: str, years: list[int] | None = Non
     m = _shared_model(spark, data_dir)
     wanted = (spark.createDataFrame([(int(y),) for y in years], "annee int")
               if years is not None else m.all_years)
-    return rollups.year_stats(m.facts, m.missions, m.programmes, m.actions, m.register, wanted)
+    return rollups.year_stats(m.summed, m.missions, m.programmes, m.actions, m.register, wanted)
 
 
 def list_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,14 +336,14 @@ def list_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _shared_model(spark, data_dir)
-    stats = rollups.year_stats(m.facts, m.missions, m.programmes, m.actions, m.register,
+    stats = rollups.year_stats(m.summed, m.missions, m.programmes, m.actions, m.register,
                                m.hierarchy_years)
     return rollups.global_stats(stats)
 
 
 def mission_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return rollups.mission_overview(m.missions, rollups.budget_by_mission(m.facts, m.missions))
+    return rollups.mission_overview(m.missions, rollups.budget_by_mission(m.summed, m.missions))
 
 
 def format_amount_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +359,7 @@ def action_categorie_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_on_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.year_on_year_gaps(_shared_model(spark, data_dir).facts)
+    return rollups.year_on_year_gaps(_shared_model(spark, data_dir).summed)
 
 
 def approx_programme_counts(spark: SparkSession, data_dir: str) -> DataFrame:

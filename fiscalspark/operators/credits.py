@@ -278,32 +278,38 @@ def file_identity(credit_rows: DataFrame) -> DataFrame:
                     "first_received", "last_received"))
 
 
-def load_audit(credit_rows: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """One audit row per delivered file (``lines``: typed lines, if already built)."""
-    lines = typed_lines(credit_rows) if lines is None else lines
-    findings = load_findings(lines).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("findings"))
-    facts = kept_lines(lines)
-    loaded = facts.groupBy("source_file").agg(
-        F.count_distinct("row_no").alias("current_rows"))
-    kept_rows = (lines.filter(~F.col("blank")).select("source_file", "row_no")
-                 .distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("kept_rows")))
-    ident = file_identity(credit_rows)
-    out = (ident.join(findings, "source_file", "left")
-           .join(kept_rows, "source_file", "left")
-           .join(loaded, "source_file", "left"))
-    findings_n = F.coalesce("findings", F.lit(0).cast("long"))
-    rejected = findings_n > 0
-    return out.select(
+def audited_slices(lines: DataFrame) -> DataFrame:
+    """Per file and line slice the distinct lines kept and the findings, as :func:`file_slices` with numbers.
+
+    Copies of a line are collapsed first, in a shuffle of a few short columns.
+    """
+    problems = F.col("domain_bad").cast("int")
+    for target in TYPING_RULES:
+        problems = problems + F.col(f"bad_{target}").cast("int")
+    once = lines.groupBy("source_file", "version", "annee", "exercice", "row_no").agg(
+        F.max(F.coalesce(problems, F.lit(0))).alias("findings"), F.max((~F.col("blank")).cast("int")).alias("kept"))
+    counted = once.groupBy("source_file", "version", "annee", "exercice").agg(F.sum("findings").alias("findings"), F.sum("kept").alias("kept"))
+    return counted.withColumns({"has_problem": F.col("findings") > 0, "has_kept": F.col("kept") > 0})
+
+
+def load_audit(credit_rows: DataFrame) -> DataFrame:
+    """One audit row per delivered file, all of it derived from one small table of file slices."""
+    slices = written_once(audited_slices(typed_lines(credit_rows)))
+    failed = file_verdicts(slices).filter("failed").select("source_file")
+    current = (slices.filter("has_kept").join(failed, "source_file", "left_anti")
+               .join(current_versions(slices), ["annee", "exercice", "version"], "left_semi")
+               .select("source_file", F.lit(True).alias("current")).distinct())
+    totals = slices.groupBy("source_file").agg(F.sum("findings").alias("findings"), F.sum("kept").alias("kept"))
+    rejected = F.col("findings") > 0
+    return file_identity(credit_rows).join(totals, "source_file").join(current, "source_file", "left").select(
         "source_file",
         F.col("annee").cast("int").alias("annee"),
         "exercice",
         F.col("version").cast("int").alias("version"),
         F.when(rejected, "rejected").otherwise("accepted").alias("status"),
-        F.when(rejected, F.lit(0).cast("long"))
-        .otherwise(F.coalesce("kept_rows", F.lit(0).cast("long"))).alias("rows_loaded"),
-        findings_n.alias("findings"),
-        F.col("current_rows").isNotNull().alias("current"),
+        F.when(rejected, F.lit(0).cast("long")).otherwise(F.col("kept")).alias("rows_loaded"),
+        "findings",
+        F.coalesce("current", F.lit(False)).alias("current"),
         "first_received", "last_received",
     )
 

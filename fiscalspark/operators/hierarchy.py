@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscalspark.session import written_once
+
 EXTRACT_COLUMNS = ("annee", "level", "mission_code", "programme_code", "action_code",
                    "sous_action_code", "type_budget", "libelle")
 
@@ -20,6 +22,13 @@ def _present(c: str):
     return F.col(c).isNotNull() & (F.col(c).cast("string") != "")
 
 
+def first_lines(kept: DataFrame) -> DataFrame:
+    """The first kept line of each combination of codes: all that the hierarchy needs of the credit lines."""
+    codes = ["annee", "type_budget", "mission_code", "programme_code", "action_code", "sous_action_code"]
+    first = F.min(F.struct("source_file", "row_no", "mission_libelle", "programme_libelle", "action_libelle", "sous_action_libelle"))
+    return kept.groupBy(*codes).agg(first.alias("first")).select(*codes, "first.*")
+
+
 def credit_hierarchy_extract(kept: DataFrame) -> DataFrame:
     """First-seen attributes per hierarchy key from kept credit lines.
 
@@ -106,6 +115,8 @@ def upsert_missions(old: DataFrame, extract: DataFrame) -> DataFrame:
 def from_facts(facts: DataFrame, missions: DataFrame, programmes: DataFrame,
                actions: DataFrame) -> DataFrame:
     """Missions, programmes and actions used by facts but absent from the hierarchy."""
+    # Written once: all three levels are found among the codes, not among the lines.
+    facts = written_once(facts.select("annee", "mission_code", "programme_code", "action_code", "type_budget").distinct())
     null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
     m = (facts.filter(_present("mission_code"))
          .groupBy("annee", "mission_code").agg(F.min("type_budget").alias("type_budget"))
@@ -120,7 +131,7 @@ def from_facts(facts: DataFrame, missions: DataFrame, programmes: DataFrame,
          .join(programmes.select("annee", F.col("code").alias("programme_code")),
                ["annee", "programme_code"], "left_anti")
          .select("annee", F.lit("PGM").alias("level"),
-                 F.col("first.mission_code").alias("mission_code"), "programme_code",
+                 F.coalesce("first.mission_code", F.lit("")).alias("mission_code"), "programme_code",
                  null_s.alias("action_code"), F.col("first.type_budget").alias("type_budget")))
     act_keys = actions.filter(F.col("level") == "ACT").select(
         "annee", "programme_code", F.col("code").alias("action_code"))
@@ -192,7 +203,7 @@ WHERE mission_code IS NOT NULL AND mission_code <> ''
                   WHERE m.annee = f.annee AND m.code = f.mission_code)
 GROUP BY annee, mission_code
 UNION ALL
-SELECT annee, 'PGM', mission_code, programme_code, NULL, type_budget, ''
+SELECT annee, 'PGM', coalesce(mission_code, ''), programme_code, NULL, type_budget, ''
 FROM (SELECT annee, programme_code, mission_code, type_budget
       FROM credit_facts f
       WHERE programme_code IS NOT NULL

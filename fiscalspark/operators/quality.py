@@ -21,7 +21,7 @@ PROGRAMME_RANGES = {"BG": (100, 599), "BA": (600, 699), "CAS": (700, 799), "CCF"
 
 def orphan_facts(facts: DataFrame, programmes: DataFrame) -> DataFrame:
     used = (facts.filter(F.col("programme_code").isNotNull())
-            .groupBy("annee", "programme_code").agg(F.count(F.lit(1)).alias("fact_rows")))
+            .groupBy("annee", "programme_code").agg(F.sum("lines").alias("fact_rows")))
     known = programmes.select("annee", F.col("code").alias("programme_code"))
     return used.join(known, ["annee", "programme_code"], "left_anti")
 
@@ -76,7 +76,7 @@ def validation_stats(years: DataFrame, facts: DataFrame, programmes: DataFrame,
                      missions: DataFrame, actions: DataFrame, register_df: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     data = facts.groupBy("annee").agg(
-        F.count(F.lit(1)).alias("data_rows"),
+        F.sum("lines").alias("data_rows"),
         F.count_distinct("programme_code").alias("programmes_in_data"),
         F.sum("ae").cast(TOTAL_TYPE).alias("total_ae"),
         F.sum(F.when(F.col("ae").isNotNull(), F.col("cp"))).cast(TOTAL_TYPE).alias("total_cp"))

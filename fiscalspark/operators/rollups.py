@@ -26,6 +26,18 @@ def _sum(c: str) -> Column:
     return F.sum(c).cast(TOTAL_TYPE)
 
 
+def summed_facts(facts: DataFrame) -> DataFrame:
+    """Facts summed by year, stage, budget type, mission and programme, with the number of ``lines``.
+
+    Lines with and without a commitment are summed apart, so a filter on ``ae``
+    has the same effect as on single lines.  The result grows with the number
+    of programmes only; every roll-up that asks for no finer detail reads it.
+    """
+    keys = ["annee", "exercice", "type_budget", "mission_code", "programme_code"]
+    return facts.groupBy(*keys, F.col("ae").isNotNull().alias("has_ae")).agg(
+        _sum("ae").alias("ae"), _sum("cp").alias("cp"), F.count(F.lit(1)).alias("lines")).drop("has_ae")
+
+
 def budget_by_mission(facts: DataFrame, missions: DataFrame, exercice: str | None = None) -> DataFrame:
     if exercice is not None:
         facts = facts.filter(F.col("exercice") == exercice)
@@ -85,7 +97,7 @@ def budget_hierarchy(facts: DataFrame, missions: DataFrame, programmes: DataFram
 
 def year_stats(facts: DataFrame, missions: DataFrame, programmes: DataFrame,
                actions: DataFrame, register_df: DataFrame, years: DataFrame) -> DataFrame:
-    """Headline figures for the given years (a one-column ``annee`` frame)."""
+    """Headline figures for the given years (a one-column ``annee`` frame); ``facts`` are summed ones."""
     zero = F.lit(0).cast("long")
     none = F.lit(None).cast(TOTAL_TYPE)
 
@@ -97,7 +109,7 @@ def year_stats(facts: DataFrame, missions: DataFrame, programmes: DataFrame,
         counted(programmes, "programmes"),
         counted(actions.filter(F.col("level") == "ACT"), "actions"),
         counted(actions.filter(F.col("level") == "SSA"), "sous_actions"),
-        facts.groupBy("annee").agg(F.count(F.lit(1)).alias("lignes_budget"),
+        facts.groupBy("annee").agg(F.sum("lines").alias("lignes_budget"),
                                    _sum("ae").alias("total_ae"), _sum("cp").alias("total_cp")),
         counted(register_df, "documents"),
     ]

@@ -25,11 +25,11 @@ from fiscalspark.sources.tables import RawTables
 class BudgetModel:
     """Lazy derived tables over the raw tables of one folder.
 
-    With ``share=True`` the facts are materialised once as a table written in
-    the session's checkpoint folder.  Queries that read the
-    facts several times set it: each use would otherwise push different
-    filters into its own copy of the load plan, so Spark could not reuse one
-    exchange and would type every line once per use.
+    With ``share=True`` the facts summed by programme are written once to the
+    session's checkpoint folder, and so are the first lines of each code.
+    Queries that read them several times set it: each use would otherwise push
+    different filters into its own copy of the load plan, so Spark could not
+    reuse one exchange and would type every line once per use.
     """
 
     def __init__(self, spark: SparkSession, folder: str, share: bool = False):
@@ -37,10 +37,6 @@ class BudgetModel:
         self.raw = RawTables(spark, folder)
         self.share = share
 
-    def shared(self, df: DataFrame) -> DataFrame:
-        """``df`` materialised once when the model shares, else ``df`` itself."""
-        return self._shared(df)
-
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.share:
             return df
@@ -54,13 +50,21 @@ class BudgetModel:
     @cached_property
     def kept(self) -> DataFrame:
         """Kept credit lines with their cleaned label cells."""
-        return self._shared(credits.kept_lines(self.lines))
+        return credits.kept_lines(self.lines)
+
+    @cached_property
+    def first_lines(self) -> DataFrame:
+        """The first kept line of each combination of codes."""
+        return self._shared(hierarchy.first_lines(self.kept))
 
     @cached_property
     def facts(self) -> DataFrame:
-        if self.share and "kept" in self.__dict__:
-            return self.kept.select(*credits.FACT_COLUMNS)
-        return self._shared(credits.kept_lines(self.lines, with_labels=False))
+        return credits.kept_lines(self.lines, with_labels=False)
+
+    @cached_property
+    def summed(self) -> DataFrame:
+        """Facts summed by year, stage, budget type, mission and programme."""
+        return self._shared(rollups.summed_facts(self.facts))
 
     # Hierarchy -------------------------------------------------------------
     @cached_property
@@ -85,7 +89,7 @@ class BudgetModel:
 
     @cached_property
     def credit_extract(self) -> DataFrame:
-        return hierarchy.credit_hierarchy_extract(self.kept)
+        return hierarchy.credit_hierarchy_extract(self.first_lines if self.share else self.kept)
 
     # Documents -------------------------------------------------------------
     @cached_property
@@ -132,7 +136,7 @@ class BudgetModel:
 
     @cached_property
     def yearly_ae(self) -> DataFrame:
-        return rollups.yearly_ae(self.facts)
+        return rollups.yearly_ae(self.summed)
 
     def level_flows(self, level: str) -> DataFrame:
         return {"mission": self.mission_flows, "programme": self.programme_flows,
@@ -150,15 +154,15 @@ class BudgetModel:
     # Stage-to-stage graph --------------------------------------------------
     @cached_property
     def steps(self) -> DataFrame:
-        return steps.step_sequence(self.facts)
+        return steps.step_sequence(self.summed)
 
     @cached_property
     def step_mission_totals(self) -> DataFrame:
-        return steps.step_mission_totals(self.facts)
+        return steps.step_mission_totals(self.summed)
 
     @cached_property
     def step_programme_totals(self) -> DataFrame:
-        return steps.step_programme_totals(self.facts)
+        return steps.step_programme_totals(self.summed)
 
     @cached_property
     def mission_labels(self) -> DataFrame:
@@ -172,7 +176,7 @@ class BudgetModel:
     @cached_property
     def all_years(self) -> DataFrame:
         """Years present in facts, hierarchy files or the document register."""
-        return (self.facts.select("annee")
+        return (self.summed.select("annee")
                 .unionByName(self.raw.nomenclature_rows.select(F.col("annee").cast("int")))
                 .unionByName(self.register.select("annee")).distinct())
 
@@ -186,8 +190,8 @@ class BudgetModel:
         return df.agg(F.max(col)).scalar()
 
     def orphans(self):
-        return (quality.orphan_facts(self.facts, self.programmes),
+        return (quality.orphan_facts(self.summed, self.programmes),
                 quality.orphan_programme_documents(self.register, self.programmes),
                 quality.orphan_mission_documents(self.register, self.missions),
-                quality.programmes_without_facts(self.programmes, self.facts),
+                quality.programmes_without_facts(self.programmes, self.summed),
                 identity.unmatched_programmes(self.stamped_programmes))

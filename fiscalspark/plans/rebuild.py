@@ -61,7 +61,8 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str, previous_dir:
     kept = save("kept_lines", credits.kept_lines(lines), ("annee", "exercice"))
     facts = kept.select(*credits.FACT_COLUMNS)
     save("donnees_budget", facts, ("annee", "exercice"))
-    log = (credits.load_audit(m.raw.credit_rows, lines).where("status = 'accepted'")
+    summed = save("budget_par_programme", rollups.summed_facts(facts))
+    log = (credits.load_audit(m.raw.credit_rows).where("status = 'accepted'")
            .withColumn("loaded_at", F.current_timestamp()))
     earlier = stored("load_log")
     save("load_log", log if earlier is None else earlier.unionByName(log))
@@ -87,13 +88,13 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str, previous_dir:
     stamped = save("programme_identified", identity.with_canonical_ids(rules, programmes), ("annee",))
 
     # 6. Checks against the hierarchy without backfill.
-    years = (facts.select("annee").unionByName(missions.select("annee"))
+    years = (summed.select("annee").unionByName(missions.select("annee"))
              .unionByName(register.select("annee")).distinct())
     save("validation_report", quality.validation_report(
-        years, quality.orphan_facts(facts, programmes),
+        years, quality.orphan_facts(summed, programmes),
         quality.orphan_programme_documents(register, programmes),
         quality.orphan_mission_documents(register, missions),
-        quality.programmes_without_facts(programmes, facts),
+        quality.programmes_without_facts(programmes, summed),
         identity.unmatched_programmes(stamped)))
     save("reconciliation_summary", identity.reconciliation_summary(rules, programmes, event_rows))
 
@@ -102,14 +103,14 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str, previous_dir:
     mc = flows.mission_programme_counts(missions, programmes)
     pc = flows.programme_action_counts(programmes, actions)
     ap = flows.actions_with_parents(actions, programmes)
-    yearly = rollups.yearly_ae(facts)
+    yearly = rollups.yearly_ae(summed)
     year_export = flows.year_flow_export(
         mc, pc, ap, flows.mission_flows(pairs, mc), flows.programme_flows(pairs, pc),
         flows.action_flows(pairs, ap), yearly)
     year_export.write.json(f"{out}/year_flow_export")
     written.append("year_flow_export")
-    seq = steps.step_sequence(facts)
-    smt, spt = steps.step_mission_totals(facts), steps.step_programme_totals(facts)
+    seq = steps.step_sequence(summed)
+    smt, spt = steps.step_mission_totals(summed), steps.step_programme_totals(summed)
     labels = steps.mission_labels(smt, missions, seq)
     steps.step_flow_export(seq, smt, spt, labels).write.json(
         f"{out}/step_flow_export")
