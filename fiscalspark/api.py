@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark.operators import (
-    catalog, configured, corpus, credits, documents, flows, hierarchy, identity, quality, rollups,
+    catalog, comparisons, configured, corpus, credits, documents, dossier, flows, hierarchy, identity, quality, rollups,
     staffing, steps, vintages,
 )
 from fiscalspark.plans import loads
@@ -170,6 +170,12 @@ def hierarchy_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.from_facts(m.facts, m.missions, m.programmes, m.actions)
 
 
+def hierarchy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years over which each entry of the hierarchy kept its label and place."""
+    m = _model(spark, data_dir)
+    return hierarchy.hierarchy_history(m.missions, m.programmes, m.actions)
+
+
 def hierarchy_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     return hierarchy.from_documents(m.register, m.missions, m.programmes)
@@ -362,6 +368,29 @@ def year_on_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.year_on_year_gaps(_shared_model(spark, data_dir).summed)
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest delivery of each year and stage changed against the one before."""
+    return comparisons.redelivery_changes(_model(spark, data_dir).raw.credit_rows)
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the credit files and the vintage files of the same year and stage agree."""
+    m = _model(spark, data_dir)
+    return comparisons.source_agreement(m.facts, vintages.vintage_programme_totals(m.vintage_records))
+
+
+def lineage_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending followed across reorganisations, per year and stage."""
+    m = _model(spark, data_dir)
+    return comparisons.lineage_spending(m.summed, identity.programme_lineage(m.raw.identity_events))
+
+
+def programme_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts, staffing, place in the hierarchy and documents of each programme, per year and stage."""
+    m = _model(spark, data_dir)
+    return dossier.programme_dossiers(m.facts, staffing_rollup(spark, data_dir), m.programmes, m.register)
+
+
 def approx_programme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.approx_programme_counts(_model(spark, data_dir).facts)
 

@@ -9,7 +9,7 @@ after their first partial aggregate, so the joins are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalspark.session import written_once
@@ -166,6 +166,31 @@ def from_documents(register_df: DataFrame, missions: DataFrame,
     return m.unionByName(p).withColumn("libelle", F.lit(""))
 
 
+def hierarchy_history(missions: DataFrame, programmes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each entry of the hierarchy with the loaded years over which its label and place stayed the same.
+
+    Years are numbered in loading order.  Within one state of an entry, the
+    number of its year less its rank stays equal as long as no loaded year is
+    missing, and so names the run.
+    """
+    null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+    action = F.concat_ws("-", "programme_code", "action_code")
+    is_action = F.col("level") == "ACT"
+    entries = written_once(
+        missions.select("annee", F.lit("MSN").alias("level"), "code", "libelle", null_s.alias("parent"), "type_budget", null_i.alias("ministere_code"))
+        .unionByName(programmes.select("annee", F.lit("PGM").alias("level"), F.col("code").cast("string").alias("code"), "libelle",
+                                       F.col("mission_code").alias("parent"), "type_budget", "ministere_code"))
+        .unionByName(actions.select("annee", "level", F.when(is_action, F.concat_ws("-", "programme_code", "code")).otherwise(F.concat(action, F.lit("-"), "code")).alias("code"),
+                                    "libelle", F.when(is_action, F.col("programme_code").cast("string")).otherwise(action).alias("parent"),
+                                    null_s.alias("type_budget"), null_i.alias("ministere_code"))))
+    years = entries.select("annee").distinct().withColumn("place", F.row_number().over(Window.orderBy("annee")))  # a handful of rows
+    state = ["level", "code", "libelle", "parent", "type_budget", "ministere_code"]
+    runs = entries.join(years, "annee").withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy(*state).orderBy("place")))
+    return (runs.groupBy(*state, "run").agg(F.min("annee").alias("valid_from"), F.max("annee").alias("valid_to"))
+            .select("level", "code", "valid_from", "valid_to", "libelle", "parent", "type_budget", "ministere_code",
+                    (F.col("valid_to") == years.agg(F.max("annee")).scalar()).alias("current")))
+
+
 def backfilled_programmes(upserted: DataFrame, facts_found: DataFrame,
                           documents_found: DataFrame) -> DataFrame:
     """Programme table after merges and backfills, with the origin of each row."""
@@ -262,3 +287,21 @@ UNION ALL
  WHERE programme_code IS NOT NULL AND NOT EXISTS (
    SELECT 1 FROM nomenclature_programmes p WHERE p.annee = d.annee AND p.code = d.programme_code)
  QUALIFY row_number() OVER (PARTITION BY annee, programme_code ORDER BY path, root) = 1)"""
+
+# Entries of the hierarchy and the years over which they stayed the same.
+HIERARCHY_HISTORY_SQL = f"""WITH {_NOM_SQL},
+entries AS (
+  SELECT annee, 'MSN' AS level, code, libelle, CAST(NULL AS VARCHAR) AS parent, type_budget, CAST(NULL AS INTEGER) AS ministere_code FROM nomenclature_missions
+  UNION ALL SELECT annee, 'PGM', CAST(code AS VARCHAR), libelle, mission_code, type_budget, ministere_code FROM nomenclature_programmes
+  UNION ALL SELECT annee, level, concat_ws('-', programme_code, action_code, code), libelle, concat_ws('-', programme_code, action_code), NULL, NULL
+  FROM nomenclature_actions),
+years AS (SELECT annee, lag(annee) OVER (ORDER BY annee) AS before FROM (SELECT DISTINCT annee FROM entries)),
+marked AS (
+  SELECT e.*, p.annee IS NULL AS begins
+  FROM entries e JOIN years y USING (annee) LEFT JOIN entries p ON p.annee = y.before AND p.level = e.level AND p.code = e.code
+    AND p.libelle IS NOT DISTINCT FROM e.libelle AND p.parent IS NOT DISTINCT FROM e.parent
+    AND p.type_budget IS NOT DISTINCT FROM e.type_budget AND p.ministere_code IS NOT DISTINCT FROM e.ministere_code),
+runs AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY level, code ORDER BY annee) AS run FROM marked)
+SELECT level, code, min(annee) AS valid_from, max(annee) AS valid_to, any_value(libelle) AS libelle, any_value(parent) AS parent,
+  any_value(type_budget) AS type_budget, any_value(ministere_code) AS ministere_code, max(annee) = (SELECT max(annee) FROM years) AS current
+FROM runs GROUP BY level, code, run"""
