@@ -97,6 +97,21 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
+#: Lists grow in parts of this size, since each step copies the part it adds to.
+PART = 128
+
+
+def appended(parts: Column, items: Column) -> Column:
+    """``parts(full, last)``, a list in parts, with ``items`` added."""
+    longer = F.size(parts["last"]) >= PART
+    return F.struct(F.when(longer, F.concat(parts["full"], F.array(parts["last"]))).otherwise(parts["full"]).alias("full"),
+                    F.when(longer, items).otherwise(F.concat(parts["last"], items)).alias("last"))
+
+
+def everything(parts: Column) -> Column:
+    return F.concat(F.flatten(parts["full"]), parts["last"])
+
+
 def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
     """Spans of one kind, from left to right, positions in code points.
 
@@ -108,29 +123,25 @@ def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(part["match"])
-
-        def next_state(context: Column | None, word: Column | None) -> Column:
-            score = F.lit(kind.score) if word is None else F.lit(kind.score) + F.when(word != "", CONTEXT_GAIN).otherwise(0.0)
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
-                            score.alias("score"))
-            good = kind.valid(part["match"]) & (score >= THRESHOLD)
-            return bind(good, lambda g: F.struct(
-                end.alias("at"),
-                (F.lit("") if word is None else F.when(g, F.concat(word, F.lit(" "))).otherwise(
-                    F.right(F.concat(context, part["match"]), F.lit(CONTEXT_CHARS)))).alias("context"),
-                F.when(g, F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found")))
-
-        if not kind.context:
-            return next_state(None, None)
-        return bind(F.right(F.concat(state["context"], part["before"]), F.lit(CONTEXT_CHARS)),
-                    lambda context: bind(F.regexp_extract(context, kind.context, 0), lambda word: next_state(context, word)))
+        score, next_context = F.lit(kind.score), F.lit("")
+        if kind.context:
+            context = F.right(F.concat(state["context"], part["before"]), F.lit(CONTEXT_CHARS))
+            word = F.regexp_extract(context, kind.context, 0)
+            score += F.when(word != "", CONTEXT_GAIN).otherwise(0.0)
+            next_context = F.when(part["valid"] & (score >= THRESHOLD), F.concat(word, F.lit(" "))).otherwise(
+                F.right(F.concat(context, part["match"]), F.lit(CONTEXT_CHARS)))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
+        # The list must stay out of inner lambda functions, whose results are copied.
+        return F.struct(end.alias("at"), next_context.alias("context"), F.when(
+            part["valid"] & (score >= THRESHOLD), appended(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found"))
 
     none = F.array().cast(SPAN)
+    empty = F.struct(F.array().cast(f"array<{SPAN}>").alias("full"), none.alias("last"))
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     parts = F.zip_with(F.split(text, kind.pattern, -1), matches,
-                       lambda before, match: F.struct(before.alias("before"), match.alias("match")))
+                       lambda before, match: F.struct(before.alias("before"), match.alias("match"), kind.valid(match).alias("valid")))
     found = F.aggregate(F.filter(parts, lambda p: p["match"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), F.lit("").alias("context"), none.alias("found")), step, lambda state: state["found"])
+                        F.struct(F.lit(0).alias("at"), F.lit("").alias("context"), empty.alias("found")), step, lambda state: everything(state["found"]))
     return F.when(text.rlike(kind.hint), found).otherwise(none)
 
 
@@ -150,13 +161,14 @@ def masked(text: Column, spans: Column) -> Column:
         apart = span["start"] >= state["at"]
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(state["out"], F.array(
+            F.when(apart, appended(state["out"], F.array(
                 F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.concat(F.lit("<"), span["kind"], F.lit(">")))))
             .otherwise(state["out"]).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    empty = F.struct(F.array().cast("array<array<string>>").alias("full"), F.array().cast("array<string>").alias("last"))
+    start = F.struct(F.lit(0).alias("at"), empty.alias("out"))
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text)))))
+        spans, start, step, lambda s: F.concat(F.array_join(everything(s["out"]), ""), F.substring(text, s["at"] + 1, F.length(text)))))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

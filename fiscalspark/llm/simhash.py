@@ -120,6 +120,7 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     firsts = saved(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"))
                    .agg((F.count("*") > 1).alias("kept_repeated")))
     key = docs[id_col].cast("long")
-    once = docs.join(firsts.where("not kept_repeated"), key == F.col("kept_id"), "left_semi")
-    repeated = docs.join(firsts.where("kept_repeated"), key == F.col("kept_id"), "left_semi").dropDuplicates([id_col])
+    single, several = firsts.where("not kept_repeated"), firsts.where("kept_repeated")
+    once = docs.join(single, key == single["kept_id"], "left_semi")
+    repeated = docs.join(several, key == several["kept_id"], "left_semi").dropDuplicates([id_col])
     return once.union(repeated).union(docs.where(docs[id_col].isNull()))

@@ -23,12 +23,14 @@ V = TypeVar("V")
 #: Unicode white space, which is what the split pattern's \s stands for.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0                　"
 SAFE_CUT = re.compile(f"(?<=[^{SPACES}]) ")
+#: Where a long text can be cut: also between a letter or digit and a mark, for texts without spaces.
+SEGMENT_CUT = re.compile(f"{SAFE_CUT.pattern}|(?<=[^\\W_])(?=[^\\w\\s])")
 UNSAFE_PAIRS = tuple(f"{space} " for space in SPACES)
 #: Longer pieces seldom recur, so they aren't remembered.
 LONGEST_REMEMBERED = 40
 #: Marks that are tokens of their own after a letter.
 STOPS = (".", ",")
-SEGMENT_CHARS = 1_000_000
+SEGMENT_CHARS = 100_000
 
 
 def pieces_of(text: str) -> list[str]:
@@ -41,7 +43,7 @@ def pieces_of(text: str) -> list[str]:
 def segments_of(text: str, limit: int = SEGMENT_CHARS) -> Iterator[str]:
     """``text`` in parts of about ``limit`` characters, cut where tokens aren't affected."""
     start = 0
-    while len(text) - start > limit and (cut := SAFE_CUT.search(text, start + limit)):
+    while len(text) - start > limit and (cut := SEGMENT_CUT.search(text, start + limit)):
         yield text[start:cut.start()]
         start = cut.start()
     yield text[start:]
@@ -86,7 +88,7 @@ class WordCache(Generic[V]):
         return found
 
 
-def batches_by_size(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+def batches_by_size(texts: Iterable[str], chars: int = 300_000) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters."""
     batch, size = [], 0
     for text in texts:

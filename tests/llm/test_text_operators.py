@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from fiscalspark.llm import ann, byte_bpe, html_text, line_dedup, lm_score, packing, simhash, token_counts
+from fiscalspark.llm import ann, byte_bpe, html_text, line_dedup, lm_score, packing, simhash, token_counts, word_cache
 from fiscalspark.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, fingerprint string, component_id string, key string"
@@ -51,6 +51,8 @@ def test_near_duplicates_equal_all_pairs(spark):
     kept = simhash.keep_one_of_each(docs_of(spark, texts).union(docs_of(spark, texts)))
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
     assert kept.columns == docs_of(spark, []).columns
+    clashing = docs_of(spark, texts).selectExpr("*", "1 AS kept_id", "2 AS kept_repeated")
+    assert simhash.keep_one_of_each(clashing).count() == len(set(group))
 
 
 @pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 5])
@@ -75,6 +77,17 @@ def test_byte_bpe_round_trip_and_library(spark):
         assert bytes(row["data"]).decode() == text
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("text", ["\u4e2d\u6587\uff0c\u5b57\u3002" * 200, "don't,stop'll re-re 12.5%x\u00b2.a\u0301b " * 60, "it's'd 'x'" * 100])
+def test_parts_of_long_texts_have_the_same_tokens(monkeypatch, text):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    parts = list(word_cache.segments_of(text, 7))
+    assert "".join(parts) == text and len(parts) > 20
+    assert [i for part in parts for i in tokenizer.encode(part, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @needs_tokenizers
 def test_counts_and_packing_equal_library(spark):
     from tokenizers import Tokenizer
