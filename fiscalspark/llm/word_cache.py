@@ -88,12 +88,16 @@ class WordCache(Generic[V]):
         return found
 
 
-def batches_by_size(texts: Iterable[str], chars: int = 300_000) -> Iterator[list[str]]:
-    """Consecutive texts in lists of about ``chars`` characters."""
+def batches_by_size(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about ``chars`` characters.
+
+    Texts without spaces aren't looked up word by word but encoded as they are,
+    which takes far more memory, so their characters count eight times.
+    """
     batch, size = [], 0
     for text in texts:
         batch.append(text)
-        size += len(text)
+        size += len(text) if " " in text else 8 * len(text)
         if size >= chars:
             yield batch
             batch, size = [], 0
