@@ -188,7 +188,7 @@ def _vintage_ctes() -> str:
         plain = f"header IN ('{m} PLF 2019', '{low}PlfNp1', '{m} PLF', '{low}', '{m} LFI ' || source_file[5:8])"
         return (f"CASE WHEN NOT {profiled} THEN {lenient(f'max(value) FILTER ({plain})')} WHEN flagged THEN "
                 + " + ".join(lenient(f"max(value) FILTER (field = '{m} {r}')") for r in COMPONENT_ROLES)
-                + f" ELSE {lenient(f"max(value) FILTER (field = '{m} total')")} END AS {low}")
+                + " ELSE " + lenient(f"max(value) FILTER (field = '{m} total')") + f" END AS {low}")
 
     return f"""vintage_headers AS (SELECT DISTINCT source_file, col_no, header FROM vintage_cells),
 vintage_roles AS ({roles}),
