@@ -57,3 +57,14 @@ def test_bad_cells_are_found_in_rejected_files(credit_rows):
     slices = credits.file_slices(credits.typed_lines(credit_rows))
     found = credits.failed_file_findings(credit_rows, slices).select("source_file", "row_no", "column", "value").collect()
     assert [tuple(r) for r in found] == [("PLF_2024_v3_01.csv", 2, "ae", "unknown")]
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_dealt_out_before_copies_are_looked_for(credit_rows, monkeypatch):
+    monkeypatch.setattr(credits, "written_once", lambda df: df)
+    plan = plan_of(credits.file_totals(credits.typed_lines(credit_rows), "programme_code"))
+    assert plan.count("Exchange") == 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
