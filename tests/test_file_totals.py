@@ -68,3 +68,8 @@ def test_lines_are_dealt_out_before_copies_are_looked_for(credit_rows, monkeypat
     plan = plan_of(credits.file_totals(credits.typed_lines(credit_rows), "programme_code"))
     assert plan.count("Exchange") == 2
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
+def test_attributes_are_reduced_within_files_before_they_are_sorted(credit_rows):
+    plan = plan_of(hierarchy.credit_hierarchy_extract(credits.first_lines(credits.typed_lines(credit_rows))))
+    assert "HashAggregate" in plan.rpartition("partial_min_by")[2].partition("Generate")[0]
