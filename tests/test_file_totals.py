@@ -73,3 +73,8 @@ def test_lines_are_dealt_out_before_copies_are_looked_for(credit_rows, monkeypat
 def test_attributes_are_reduced_within_files_before_they_are_sorted(credit_rows):
     plan = plan_of(hierarchy.credit_hierarchy_extract(credits.first_lines(credits.typed_lines(credit_rows))))
     assert "HashAggregate" in plan.rpartition("partial_min_by")[2].partition("Generate")[0]
+
+
+def test_amounts_are_converted_by_the_rule_of_their_layout_only(credit_rows):
+    assert "(layout#" in (plan := plan_of(credits.typed_lines(credit_rows).select("ae")))
+    assert "= coded) THEN CASE WHEN RLIKE(translate(" in plan
