@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from fiscalspark import api
 from fiscalspark.operators import comparisons, credits, hierarchy, rollups
 from tests.builders import credit_frame, credit_line
 
@@ -78,3 +79,22 @@ def test_attributes_are_reduced_within_files_before_they_are_sorted(credit_rows)
 def test_amounts_are_converted_by_the_rule_of_their_layout_only(credit_rows):
     assert "(layout#" in (plan := plan_of(credits.typed_lines(credit_rows).select("ae")))
     assert "= coded) THEN CASE WHEN RLIKE(translate(" in plan
+
+
+def test_cells_are_trimmed_of_any_white_space_and_of_few_characters_in_ascii_lines(spark):
+    cells = [("\t101\x1f", "\r7.50 ", "BG\n"), ("\u3000101\t", "\u00a07.50", "\u2003BG"), ("101", "7.50\u2028", "\x0bBG")]
+    rows = credit_frame(spark, [credit_line("PLF_2024_v1_01.csv", i, programme=p, ae=ae, type_budget=b) for i, (p, ae, b) in enumerate(cells)])
+    typed = credits.typed_lines(rows, to_sum=True).select("programme_code", "ae", "type_budget", "has_bad")
+    assert [tuple(r) for r in typed.collect()] == [(101, Decimal("7.50"), "BG", False)] * 3
+    assert "octet_length" in plan_of(typed)
+
+
+def test_spending_by_lineage_sums_lines_by_programme_only(spark, credit_rows, tmp_path, monkeypatch):
+    credit_rows.write.parquet(f"{tmp_path}/credit_rows.parquet")
+    code = "array<struct<code:int,canonical_id:string,label:string>>"
+    spark.createDataFrame([("move", 2024, [(101, None, None)], [(90, None, None)])], f"type string, year int, sources {code}, targets {code}").write.parquet(
+        f"{tmp_path}/identity_events.parquet")
+    summed_by, file_totals = [], credits.file_totals
+    monkeypatch.setattr(credits, "file_totals", lambda lines, *codes: summed_by.append(codes) or file_totals(lines, *codes))
+    assert [tuple(r) for r in api.lineage_spending(spark, str(tmp_path)).collect()] == [(90, 2024, "PLF", [101], Decimal("30.00"), Decimal("270.00"))]
+    assert summed_by == [("programme_code",)]
